@@ -11,73 +11,118 @@ from __future__ import annotations
 import datetime as dt
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.rules import limit_float, rating_of, round_one_decimal, round_whole_half_up
+from ..functions.rules import limit_float, round_one_decimal, round_whole_half_up
 from ..policy import DEFAULT_POLICY, RatingPolicy
-from ..schemas import RATING_COLUMNS, RATING_FLOAT_COLUMNS, RATING_SCHEMA, STORED_FLOAT_COLUMNS
+from ..schemas import RATING_COLUMNS, RATING_FLOAT_COLUMNS, STORED_FLOAT_COLUMNS
 
 
-def _rated_struct(fields: dict[str, Column], policy: RatingPolicy) -> Column:
-    """A ratings-layout struct: rating from the unrounded weighted score, then rounding."""
-    values = dict(fields)
-    values["rating"] = rating_of(values["weighted_score"], policy)
-    cols = []
-    for c in RATING_COLUMNS:
-        v = values[c].cast(RATING_SCHEMA[c].dataType)
-        if c in RATING_FLOAT_COLUMNS:
-            v = round_one_decimal(v)
-        cols.append(v.alias(c))
-    return F.struct(*cols)
+def _d(value: float) -> str:
+    """A double literal in Spark SQL (plain decimals would be DECIMAL)."""
+    return f"{float(value)!r}D"
+
+
+def _round1(x: str) -> str:
+    return f"(rint(({x}) * 10.0D) / 10.0D)"
+
+
+def _rating(w: str, p: RatingPolicy) -> str:
+    capped = f"(CASE WHEN ({w}) > {_d(p.max_score)} THEN {_d(p.max_score)} ELSE ({w}) END)"
+    return f"({_d(p.rating_scale)} * (({capped} - {_d(p.min_score)}) / {_d(p.max_score - p.min_score)}))"
+
+
+def _struct_sql(values: dict[str, str]) -> str:
+    return "named_struct(" + ", ".join(f"'{c}', {values[c]}" for c in RATING_COLUMNS) + ")"
+
+
+def _rated(values: dict[str, str], p: RatingPolicy) -> dict[str, str]:
+    """Rating from the unrounded weighted score, then every double rounded."""
+    out = dict(values)
+    out["rating"] = _rating(values["weighted_score"], p)
+    for c in RATING_FLOAT_COLUMNS:
+        out[c] = _round1(f"CAST({out[c]} AS DOUBLE)")
+    return out
+
+
+def _stored(values: dict[str, str], p: RatingPolicy) -> dict[str, str]:
+    """Storage form: whole hours and volume (halves away from zero), short city,
+    floats limited to the storable range."""
+    out = dict(values)
+    for c in ("total_hours", "n_order_count"):
+        out[c] = f"CAST(round(CAST({values[c]} AS DOUBLE), 0) AS BIGINT)"
+    out["city"] = f"substring({values['city']}, 1, {p.city_length})"
+    lim = _d(p.float_limit)
+    for c in STORED_FLOAT_COLUMNS:
+        v = values[c]
+        out[c] = f"(CASE WHEN ({v}) > {lim} THEN {lim} WHEN ({v}) < -{lim} THEN -{lim} ELSE ({v}) END)"
+    return out
 
 
 @lru_cache(maxsize=8)
-def _pairing_expressions(policy: RatingPolicy) -> tuple[list[Column], list[Column], Column, list[Column]]:
-    """Column expressions of the pairing, built once per policy and reused every day.
+def _pairing_sql(policy: RatingPolicy) -> str:
+    """One statement pairing new scores `{n}` with state rows `{s}` on rider_id.
 
-    Building expressions costs a round trip to the JVM per node; a replay pairs every
-    day with the same expressions, so they are built once.
+    Columns: new_row and state_row (rated and rounded, NULL when absent), stored_state
+    (the state row as stored) and stored_rows (the rows the run writes, storage form).
     """
-    w, k = F.col("s_weighted_score"), F.col("s_days_counted")
-    score, status = F.col("n_score"), F.col("n_attendance_status")
-    has_state = F.col("s_rider_id").isNotNull()
-    excused = F.coalesce(status, F.lit(policy.present_status)).isin(*policy.excused_statuses)
-    alpha = policy.smoothing_alpha
-    new_w = (F.when(~has_state, score)
-             .when(excused, w)
-             .when(k < policy.warmup_days, (score + w * k) / (F.lit(1) + k))
-             .otherwise(w * (F.lit(1.0) - F.lit(alpha)) + score * F.lit(alpha)))
-    new_k = (F.when(~has_state, F.lit(0).cast("bigint"))
-             .when(excused, k)
-             .otherwise(k + F.lit(1)))
-    new_fields = {c: F.col(f"n_{c}") for c in RATING_COLUMNS
-                  if c not in ("weighted_score", "days_counted", "rating")}
-    new_fields.update(weighted_score=new_w, days_counted=new_k)
-    state_fields = {c: F.col(f"s_{c}") for c in RATING_COLUMNS}
-    new_row = F.when(F.col("n_rider_id").isNotNull(), _rated_struct(new_fields, policy))
-    state_row = F.when(has_state, _rated_struct(state_fields, policy))
-    new_cols = [F.col(c).alias(f"n_{c}") for c in RATING_COLUMNS
-                if c not in ("weighted_score", "days_counted", "rating")]
-    state_cols = [F.col(c).alias(f"s_{c}") for c in RATING_COLUMNS]
-    return new_cols, state_cols, F.col("n_rider_id") == F.col("s_rider_id"), \
-        [new_row.alias("new_row"), state_row.alias("state_row")]
+    p = policy
+    excused = ", ".join(str(x) for x in p.excused_statuses)
+    status = f"coalesce(n.attendance_status, {p.present_status})"
+    new_w = (f"CASE WHEN s.rider_id IS NULL THEN n.score "
+             f"WHEN {status} IN ({excused}) THEN s.weighted_score "
+             f"WHEN s.days_counted < {p.warmup_days} "
+             f"THEN (n.score + s.weighted_score * s.days_counted) / (1 + s.days_counted) "
+             f"ELSE s.weighted_score * (1.0D - {_d(p.smoothing_alpha)}) + n.score * {_d(p.smoothing_alpha)} END")
+    new_k = (f"CASE WHEN s.rider_id IS NULL THEN CAST(0 AS BIGINT) "
+             f"WHEN {status} IN ({excused}) THEN s.days_counted ELSE s.days_counted + 1 END")
+    new_vals = {c: f"n.{c}" for c in RATING_COLUMNS}
+    new_vals.update(weighted_score=new_w, days_counted=new_k)
+    state_vals = {c: f"s.{c}" for c in RATING_COLUMNS}
+    new_row = _rated(new_vals, p)
+    state_row = _rated(state_vals, p)
+    rounded_new = {c: f"new_row.{c}" for c in RATING_COLUMNS}
+    rounded_state = {c: f"state_row.{c}" for c in RATING_COLUMNS}
+    stored_rows = (f"filter(array({_struct_sql(_stored(rounded_new, p))}, "
+                   f"CASE WHEN new_row IS NULL THEN {_struct_sql(_stored(rounded_state, p))} "
+                   f"ELSE stored_state END), r -> r.rider_id IS NOT NULL)")
+    return (
+        "SELECT new_row, state_row, stored_state, " + stored_rows + " AS stored_rows FROM ("
+        f"SELECT CASE WHEN n.rider_id IS NOT NULL THEN {_struct_sql(new_row)} END AS new_row, "
+        f"CASE WHEN s.rider_id IS NOT NULL THEN {_struct_sql(state_row)} END AS state_row, "
+        f"CASE WHEN s.rider_id IS NOT NULL THEN {_struct_sql(state_vals)} END AS stored_state "
+        "FROM {n} n FULL OUTER JOIN {s} s ON n.rider_id = s.rider_id)")
 
 
 def paired_rows(new_scores: DataFrame, state_rows: DataFrame,
                 policy: RatingPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Pair each rider's new row with its state row; columns `new_row` and `state_row`.
+    """Pair each rider's new row with its state row, in one statement.
 
     `new_scores` are daily scores of one rated day (one row per rider); `state_rows` are
-    stored rows of the day before. Either struct is NULL when the rider lacks that row.
-    New rows: without state the weighted score is the day's score and the count starts
-    at 0; an excused day carries the state; otherwise a running mean while fewer than
-    `warmup_days` days were counted, then exponential smoothing. State rows keep their
-    values. Every row is re-rated from its unrounded weighted score, then rounded.
+    stored rows of the day before. New rows: without state the weighted score is the
+    day's score and the count starts at 0; an excused day carries the state; otherwise
+    a running mean while fewer than `warmup_days` days were counted, then exponential
+    smoothing. State rows keep their values. Every row is re-rated from its unrounded
+    weighted score, then rounded.
+
+    Columns: `new_row` and `state_row` (NULL when the rider lacks that row),
+    `stored_state` (the state row as read) and `stored_rows` (what the run writes in
+    storage form: the new row, and the state row, re-rated only when it is carried).
+    The statement is analysed once in the JVM, which keeps a long replay's per-day
+    planning cost small.
     """
-    new_cols, state_cols, cond, out = _pairing_expressions(policy)
-    j = new_scores.select(*new_cols).join(state_rows.select(*state_cols), cond, "full_outer")
-    return j.select(*out)
+    spark = new_scores.sparkSession
+    return spark.sql(_pairing_sql(policy), n=new_scores.select(*_SCORE_COLUMNS),
+                     s=state_rows.select(*RATING_COLUMNS))
+
+
+_SCORE_COLUMNS = tuple(c for c in RATING_COLUMNS if c not in ("weighted_score", "days_counted", "rating"))
+
+
+def stored_rows(paired: DataFrame) -> DataFrame:
+    """The rows a run writes, in storage form: new rows and (re-rated if carried) state rows."""
+    return paired.select(F.explode("stored_rows").alias("r")).select("r.*")
 
 
 def rating_step(paired: DataFrame) -> DataFrame:

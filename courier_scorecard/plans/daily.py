@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import smoothing
@@ -48,24 +48,17 @@ def rate_day(day_scores: DataFrame, state_rows: DataFrame,
 
 
 def run_day(store: RatingsTable, day_scores: DataFrame, day: dt.date,
-            policy: RatingPolicy = DEFAULT_POLICY, keep: bool = False,
-            observations: dict[str, Observation] | None = None) -> DayResult:
-    """Rate `day`, upsert its rows into `store` and record the day as completed.
+            policy: RatingPolicy = DEFAULT_POLICY, keep: bool = False) -> DayResult:
+    """Rate `day`, write its rows into `store` and record the day as completed.
 
     `day_scores` are the daily scores of `day`. With `keep`, the paired rows are
-    checkpointed before the write so reports can be built from exactly what was
-    written; otherwise only the merged partitions are materialized.
+    checkpointed before the write so results can be read from exactly what was
+    written after the state partition has been replaced.
     """
     state = store.read_day(day - ONE_DAY)
-    if observations and "previous_data" in observations:
-        state = state.observe(observations["previous_data"], F.count(F.lit(1)).alias("rows"))
     paired = smoothing.paired_rows(day_scores, state, policy)
     if keep:
         paired = materialize(paired)
-    result = DayResult(day, paired)
-    latest = result.latest
-    if observations and "rating_data" in observations:
-        latest = latest.observe(observations["rating_data"], F.count(F.lit(1)).alias("rows"))
-    store.upsert(smoothing.to_storage_form(latest, policy), [day - ONE_DAY, day])
+    store.write_run(smoothing.stored_rows(paired), day)
     store.record_completed(day)
-    return result
+    return DayResult(day, paired)

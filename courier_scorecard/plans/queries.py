@@ -16,12 +16,17 @@ from pyspark.sql import functions as F
 from ..operators import attendance as att
 from ..operators import deliveries as dlv
 from ..operators import eligibility as elig
-from ..operators import scoring, smoothing
+from ..operators import calibration, quality, scoring, smoothing, stored_ratings
+from ..operators.stored_ratings import in_range
 from ..policy import DEFAULT_POLICY
+from ..session import work_path
+from ..sources import ingest
 from ..sources.tables import load_sources
-from .daily import ONE_DAY, prior_state, rate_day
+from . import late_rerun
+from .daily import ONE_DAY, prior_state, rate_day, run_day
 from .frames import RatingFrames
-from .replay import replay_table
+from .publish import publish_day, read_published
+from .replay import replay, replay_table, seeded_store
 
 FIRST_DAY = dt.date(2025, 3, 1)
 LAST_DAY = dt.date(2025, 4, 30)
@@ -189,3 +194,196 @@ def rating_replay(spark: SparkSession, base_dir: str, first: dt.date = FIRST_DAY
 def rating_changes(spark: SparkSession, base_dir: str, first: dt.date = FIRST_DAY,
                    last: dt.date = LAST_DAY) -> DataFrame:
     return smoothing.rating_changes(rating_replay(spark, base_dir, first, last), first, last)
+
+
+# -- views over the replayed ratings table ------------------------------------------------
+
+def cluster_daily_ratings(spark: SparkSession, base_dir: str, first: dt.date = FIRST_DAY,
+                          last: dt.date = LAST_DAY) -> DataFrame:
+    table = in_range(rating_replay(spark, base_dir, first, last), first, last)
+    return stored_ratings.cluster_daily_ratings(table)
+
+
+def cluster_rating_rank(spark: SparkSession, base_dir: str, first: dt.date = FIRST_DAY,
+                        last: dt.date = LAST_DAY) -> DataFrame:
+    table = in_range(rating_replay(spark, base_dir, first, last), first, last)
+    return stored_ratings.cluster_rating_rank(table)
+
+
+def approx_rating_quantiles(spark: SparkSession, base_dir: str, first: dt.date = FIRST_DAY,
+                            last: dt.date = LAST_DAY) -> DataFrame:
+    table = in_range(rating_replay(spark, base_dir, first, last), first, last)
+    return stored_ratings.approx_rating_quantiles(table)
+
+
+# -- one published run --------------------------------------------------------------------
+
+def _published(spark: SparkSession, base_dir: str, day: dt.date):
+    f = frames_for(spark, base_dir)
+    store = seeded_store(f)
+    return f, publish_day(f, store, day, work_path(spark, "published")), store
+
+
+def ratings_report(spark: SparkSession, base_dir: str, day: dt.date = FIRST_DAY) -> DataFrame:
+    """The 'ratings' report of the run for `day`: published rows, worst score first."""
+    f, pub, _ = _published(spark, base_dir, day)
+    return read_published(f, pub, "ratings")
+
+
+def raw_data_report(spark: SparkSession, base_dir: str, day: dt.date = FIRST_DAY) -> DataFrame:
+    """The 'raw_data' report of the run for `day`: state and new rows by rider and date."""
+    f, pub, _ = _published(spark, base_dir, day)
+    return read_published(f, pub, "raw_data")
+
+
+def rating_csv_export(spark: SparkSession, base_dir: str, day: dt.date = FIRST_DAY) -> DataFrame:
+    """The CSV export of the run for `day`, read back with its header and types."""
+    f, pub, _ = _published(spark, base_dir, day)
+    return read_published(f, pub, "csv")
+
+
+def rating_csv_load(spark: SparkSession, base_dir: str, day: dt.date = FIRST_DAY) -> DataFrame:
+    """A CSV export loaded by position and coerced to storage form."""
+    return smoothing.to_storage_form(rating_csv_export(spark, base_dir, day))
+
+
+def stage_counts(spark: SparkSession, base_dir: str,
+                 run_date: dt.date = FIRST_DAY + ONE_DAY) -> DataFrame:
+    """Row counts of each stage of the run on `run_date`, as published with it."""
+    f, pub, _ = _published(spark, base_dir, run_date - ONE_DAY)
+    return read_published(f, pub, "stage_counts")
+
+
+def ratings_upsert(spark: SparkSession, base_dir: str, day: dt.date = FIRST_DAY) -> DataFrame:
+    """The stored table after upserting the run's published rows for `day`."""
+    f = frames_for(spark, base_dir)
+    store = seeded_store(f)
+    rows = rate_day(f.scores_of(day), prior_state(f.sources.rating_state, day)).latest
+    store.upsert(smoothing.to_storage_form(rows), [day - ONE_DAY, day])
+    return store.read()
+
+
+# -- data quality -------------------------------------------------------------------------
+
+def key_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.key_checks(load_sources(spark, base_dir))
+
+
+def dangling_references(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.dangling_references(load_sources(spark, base_dir))
+
+
+def input_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantined source rows with their first failing rule, written as their own table."""
+    path = work_path(spark, "quarantine")
+    quality.quarantine(load_sources(spark, base_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def late_rows(spark: SparkSession, base_dir: str, first: dt.date = FIRST_DAY,
+              last: dt.date = LAST_DAY) -> DataFrame:
+    return quality.late_rows(load_sources(spark, base_dir), first, last)
+
+
+# -- calibration --------------------------------------------------------------------------
+
+CALIBRATION_RUN = dt.date(2025, 3, 31)
+
+
+def _calibration_inputs(spark: SparkSession, base_dir: str):
+    f = frames_for(spark, base_dir)
+    s = f.sources
+    mix = calibration.order_day_mix(f.current_deliveries, s.sellers)
+    weights = att.attendance_weight(f.current_attendance, s.riders, s.rider_profiles)
+    return f, mix, weights
+
+
+def bb_only_days(spark: SparkSession, base_dir: str, run_date: dt.date = CALIBRATION_RUN) -> DataFrame:
+    _, mix, _ = _calibration_inputs(spark, base_dir)
+    return calibration.bb_only_days(mix, run_date)
+
+
+def baseline_days(spark: SparkSession, base_dir: str, run_date: dt.date = CALIBRATION_RUN) -> DataFrame:
+    _, mix, _ = _calibration_inputs(spark, base_dir)
+    return calibration.baseline_days(mix, run_date)
+
+
+def _efficiency(spark: SparkSession, base_dir: str, first_run: dt.date, last_run: dt.date):
+    _, mix, weights = _calibration_inputs(spark, base_dir)
+    totals = calibration.cohort_day_totals(mix, weights)
+    return calibration.cohort_efficiency_by_run_date(totals, first_run, last_run)
+
+
+def cohort_efficiency(spark: SparkSession, base_dir: str, run_date: dt.date = CALIBRATION_RUN) -> DataFrame:
+    return _efficiency(spark, base_dir, run_date, run_date).drop("run_date")
+
+
+def weight_calibration(spark: SparkSession, base_dir: str, run_date: dt.date = CALIBRATION_RUN) -> DataFrame:
+    return calibration.calibrated_weights(_efficiency(spark, base_dir, run_date, run_date))
+
+
+def calibrated_weight(spark: SparkSession, base_dir: str, run_date: dt.date = CALIBRATION_RUN) -> DataFrame:
+    return weight_calibration(spark, base_dir, run_date).select(
+        "run_date", "bb_eff", "baseline_eff", "bb_weight", "fallback")
+
+
+def rolling_calibration(spark: SparkSession, base_dir: str, first_run: dt.date = CALIBRATION_RUN,
+                        last_run: dt.date = LAST_DAY + ONE_DAY) -> DataFrame:
+    """The calibrated weight of every run date, each from its own trailing window."""
+    return calibration.calibrated_weights(_efficiency(spark, base_dir, first_run, last_run))
+
+
+def _rated_day_weights(weights: DataFrame) -> DataFrame:
+    """Weights by run date T become weights of the rated day T - 1."""
+    return weights.select(F.date_sub(F.col("run_date"), 1).alias("date"), "bb_weight")
+
+
+def calibrated_daily_rating(spark: SparkSession, base_dir: str,
+                            run_date: dt.date = dt.date(2025, 4, 1),
+                            first: dt.date = FIRST_DAY) -> DataFrame:
+    """The run on `run_date` with the grocery weight calibrated for that date, on the
+    table a standing-weight replay from `first` to run_date - 2 left behind."""
+    day = run_date - ONE_DAY
+    base = frames_for(spark, base_dir)
+    store = replay(base, seeded_store(base), first, day - ONE_DAY)
+    weights = _rated_day_weights(weight_calibration(spark, base_dir, run_date))
+    f = frames_for(spark, base_dir, day_weights=weights)
+    result = run_day(store, f.scores_of(day), day, f.policy, keep=True)
+    return smoothing.to_storage_form(result.latest)
+
+
+def calibrated_rating_replay(spark: SparkSession, base_dir: str, first: dt.date = FIRST_DAY,
+                             last: dt.date = LAST_DAY) -> DataFrame:
+    """A replay whose every run uses the weight calibrated for its own run date."""
+    weights = _rated_day_weights(rolling_calibration(spark, base_dir, CALIBRATION_RUN,
+                                                     last + ONE_DAY))
+    return replay_table(frames_for(spark, base_dir, day_weights=weights), first, last)
+
+
+def daily_rating(spark: SparkSession, base_dir: str,
+                 run_date: dt.date = FIRST_DAY + ONE_DAY) -> DataFrame:
+    """The rows the daily run on `run_date` upserts (storage form), on the stored state."""
+    f = frames_for(spark, base_dir)
+    store = seeded_store(f)
+    day = run_date - ONE_DAY
+    result = run_day(store, f.scores_of(day), day, f.policy, keep=True)
+    return smoothing.to_storage_form(result.latest)
+
+
+def late_row_rerun(spark: SparkSession, base_dir: str, first: dt.date = FIRST_DAY,
+                   last: dt.date = LAST_DAY) -> DataFrame:
+    """Stored rows that change when days touched by late rows are rated again."""
+    diff, _ = late_rerun.late_row_rerun(frames_for(spark, base_dir, as_run=True),
+                                        frames_for(spark, base_dir), first, last)
+    return diff
+
+
+def source_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Copy the nine source tables into cluster storage with declared schemas.
+
+    Here the copies are read from exported data sets in `base_dir`; against the
+    operational database each table comes from `ingest.read_jdbc_table`.
+    """
+    s = load_sources(spark, base_dir)
+    tables = {name: getattr(s, name) for name in ingest.INGESTED_TABLES}
+    return ingest.ingest(spark, tables, work_path(spark, "ingested"))

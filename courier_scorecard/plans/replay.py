@@ -49,15 +49,20 @@ def replay(frames: RatingFrames, store: RatingsTable, first: dt.date, last: dt.d
     after a stop resumes after the last completed day and redoes the day that was
     interrupted in full.
     """
-    policy = policy or frames.policy or DEFAULT_POLICY
     done = store.last_completed_day()
     start = first if done is None or done < first else done + ONE_DAY
+    return run_days(frames, store, start, last, scores, policy)
+
+
+def run_days(frames: RatingFrames, store: RatingsTable, start: dt.date, last: dt.date,
+             scores: DataFrame | None = None, policy: RatingPolicy | None = None) -> RatingsTable:
+    """Run the daily job for every day from `start` to `last` in order, completed or not."""
+    policy = policy or frames.policy or DEFAULT_POLICY
     if start > last:
         return store
     scores = scores if scores is not None else write_scores(frames, start, last)
     for day in days_between(start, last):
-        run_day(store, scores.where(F.col("date") == F.lit(day)).drop("attendance_bonus"),
-                day, policy)
+        run_day(store, scores.where(F.col("date") == F.lit(day)), day, policy)
     return store
 
 

@@ -95,18 +95,39 @@ class RatingsTable:
         Dynamic partition overwrite stages the output and swaps the touched partitions
         only when the job commits, so `rows` may be computed from the partitions they
         replace: every task has read its input before any partition is swapped, and a
-        retried task reads the same input again.
+        retried task reads the same input again. A listed date without rows keeps no
+        rows either.
         """
         obs = Observation()
         counts = [F.count_if(F.col("date") == F.lit(d)).alias(f"d{i}") for i, d in enumerate(days)]
-        (rows.select(*RATING_COLUMNS).observe(obs, *counts)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date").parquet(self.path))
+        self._write(rows.select(*RATING_COLUMNS).observe(obs, *counts))
         written = obs.get
         for i, day in enumerate(days):
             if not written.get(f"d{i}"):
                 self._empty_partition(day)
 
+    def _write(self, rows: DataFrame) -> None:
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("date").parquet(self.path))
+
+    def write_run(self, rows: DataFrame, day: dt.date) -> None:
+        """Write what the run for rated day `day` produced: the complete rows of the state
+        day D - 1 and the new rows of D, in one commit.
+
+        Rows of D that a stopped run left behind (D not yet recorded as completed) are
+        discarded first; when D was completed before (a rerun), its stored rows of
+        riders the run did not rate again are kept, as an upsert keeps them.
+        """
+        part = self.partition_path(day)
+        if path_exists(self.spark, part):
+            if self.visible(day):
+                old = self.read_day(day).join(rows.where(F.col("date") == F.lit(day)).select(*KEY),
+                                              KEY, "left_anti")
+                rows = rows.select(*RATING_COLUMNS).unionByName(old)
+            else:
+                self._empty_partition(day)
+        self._write(rows.select(*RATING_COLUMNS))
+
     def upsert(self, rows: DataFrame, days: list[dt.date]) -> None:
         """Replace stored rows with the same (rider_id, date) and add the rest.
 
