@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,9 +59,13 @@ class KeyedTable:
     def replace(self, rows: DataFrame, touched: list[int]) -> None:
         """Make `rows` the content of the touched buckets, in one write job."""
         out = rows.select(*self.schema.fieldNames()).withColumn(BUCKET, bucket_of(self.keys, self.buckets))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # The rows may be computed from the buckets they replace: collect the written
+        # buckets while writing (at most `buckets` values), never by reading again.
+        obs = Observation()
+        (out.observe(obs, F.collect_set(BUCKET).alias("written"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path))
-        written = {r[0] for r in out.select(BUCKET).distinct().collect()}
+        written = set(obs.get.get("written") or [])
         for b in set(touched) - written:
             empty = self.spark.createDataFrame([], self.schema)
             empty.write.mode("overwrite").parquet(f"{self.path}/{BUCKET}={b}")
