@@ -2,7 +2,7 @@
 
 Each `sql/NAME.sql` file is one SELECT over the source tables (registered as views
 under their table names) and over other files' results, which it lists on a first line
-`-- needs: a, b`. `expected_sql(NAME)` inlines those as common table expressions.
+`-- needs: a, b`. Files named `_NAME.sql` are shared parts rather than jobs. `expected_sql(NAME)` inlines those as common table expressions.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ def _body(name: str) -> tuple[list[str], str]:
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+    """Jobs with a statement; files starting with '_' hold shared parts only."""
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
 
 
 def expected_sql(name: str) -> str:
