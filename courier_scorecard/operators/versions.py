@@ -20,9 +20,11 @@ def latest_rows(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame
     Rows equal in the key and `order_col` must be identical copies, so no tie is left.
     """
     cols = df.columns
+    others = [c for c in cols if c not in keys]
+    # Keys come out as grouping columns, so filters on them still reach the scan.
     return (df.groupBy(*keys)
-            .agg(F.max_by(F.struct(*cols), F.col(order_col)).alias("_row"))
-            .select(*(F.col(f"_row.{c}").alias(c) for c in cols)))
+            .agg(F.max_by(F.struct(*others), F.col(order_col)).alias("_row"))
+            .select(*(F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in cols)))
 
 
 def current_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -35,9 +37,16 @@ def current_attendance(attendance: DataFrame) -> DataFrame:
     return latest_rows(attendance, ["rider_id", "attendance_date"], "marked_at")
 
 
-def distinct_tickets(tickets: DataFrame) -> DataFrame:
-    """Tickets with repeated copies of a ticket_id taken once."""
-    return latest_rows(tickets, ["ticket_id"], "logged_at")
+TICKET_COLUMNS = ("ticket_id", "rider_id", "date_raised", "category_id", "logged_at")
+
+
+def distinct_tickets(tickets: DataFrame, columns: tuple[str, ...] = TICKET_COLUMNS) -> DataFrame:
+    """Tickets with identical repeated copies taken once, keeping `columns`.
+
+    Projecting first keeps the free-text description out of the shuffle; grouping on
+    every kept column lets a filter on the raise date reach the scan.
+    """
+    return tickets.select(*columns).distinct()
 
 
 def run_time_of(day: F.Column) -> F.Column:
