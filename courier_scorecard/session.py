@@ -41,12 +41,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast `df` only when it is proven to hold at most `max_rows` rows.
 
-    The check reads at most max_rows + 1 rows. Beyond the bound the frame is returned
-    unhinted, so Spark plans a shuffle join (and adaptive execution may still
-    broadcast it once it has measured the real size).
+    The check reads at most max_rows + 1 rows, once per distinct plan in a session.
+    Beyond the bound the frame is returned unhinted, so Spark plans a shuffle join
+    (and adaptive execution may still broadcast it once it has measured the real size).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.semanticHash(), max_rows)
+    small = _SIZE_CHECKS.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _SIZE_CHECKS[key] = small
+    return F.broadcast(df) if small else df

@@ -17,14 +17,15 @@ INGESTED_TABLES = ("riders", "rider_profiles", "deliveries", "sellers", "chain_s
                    "attendance", "tickets", "ticket_categories")
 
 
-def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str,
+def read_jdbc_table(spark: SparkSession, url: str, table: str | None, name: str,
                     partition_column: str | None = None, lower_bound: int | None = None,
                     upper_bound: int | None = None, num_partitions: int | None = None,
-                    properties: dict[str, str] | None = None) -> DataFrame:
-    """Read operational table `table` over JDBC and cast it to the declared schema of
-    `name`. With a partition column and bounds, `num_partitions` tasks read ranges of
-    it in parallel."""
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+                    properties: dict[str, str] | None = None, query: str | None = None) -> DataFrame:
+    """Read operational table `table` (or the result of SQL `query`) over JDBC and cast
+    it to the declared schema of `name`. With a partition column and bounds,
+    `num_partitions` tasks read ranges of a table in parallel."""
+    reader = spark.read.format("jdbc").option("url", url)
+    reader = reader.option("query", query) if query else reader.option("dbtable", table)
     for k, v in (properties or {}).items():
         reader = reader.option(k, v)
     if partition_column:
