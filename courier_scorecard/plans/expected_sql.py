@@ -1,8 +1,9 @@
 """Independent DuckDB formulations of the jobs, used to test them.
 
 Each `sql/NAME.sql` file is one SELECT over the source tables (registered as views
-under their table names) and over other files' results, which it lists on a first line
-`-- needs: a, b`. Files named `_NAME.sql` are shared parts rather than jobs. `expected_sql(NAME)` inlines those as common table expressions.
+under their table names) and over other files' results, which it lists on a first
+line `-- needs: a, b`. Files named `_NAME.sql` are shared parts rather than jobs.
+`expected_sql(NAME)` inlines what a statement needs as common table expressions.
 """
 
 from __future__ import annotations

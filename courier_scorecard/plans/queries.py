@@ -49,25 +49,36 @@ def current_attendance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def eligible_riders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Riders whose days are rated: active, not a house account, in a usable home cluster;
+    has_profile tells whether a profile matches.
+    """
     s = load_sources(spark, base_dir)
     return elig.eligible_riders(s.riders, s.clusters, s.rider_profiles)
 
 
 def rider_directory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every rider with the profile attributes reports show (name, city, role, shift), NULL
+    without a profile.
+    """
     s = load_sources(spark, base_dir)
     return elig.rider_directory(s.riders, s.rider_profiles)
 
 
 def excluded_sellers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sellers whose orders never count, with the reason: no name, or a test outlet."""
     return elig.excluded_sellers(load_sources(spark, base_dir).sellers)
 
 
 def excluded_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cluster ids whose orders and riders are excluded, with the first matching reason."""
     s = load_sources(spark, base_dir)
     return elig.excluded_clusters(s.clusters, s.riders, s.deliveries)
 
 
 def chain_sla_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The delivery time limit of each seller's orders, and whether a grocery order can earn
+    the reduced credit.
+    """
     s = load_sources(spark, base_dir)
     return elig.chain_sla_lookup(s.sellers, s.chain_slas)
 
@@ -75,77 +86,108 @@ def chain_sla_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- attendance side ----------------------------------------------------------------------
 
 def hours_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Working hours of each current mark, with implausible values replaced by the shift default."""
     f = frames_for(spark, base_dir)
     return att.hours_repair(f.current_attendance, f.sources.riders, f.sources.rider_profiles)
 
 
 def ticket_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counted complaint tickets and their penalty points per rider-day."""
     return frames_for(spark, base_dir).ticket_counts
 
 
 def attendance_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Attendance side of the daily rating: one row per eligible rider-day with status,
+    repaired hours and tickets.
+    """
     return frames_for(spark, base_dir).attendance_summary
 
 
 def attendance_weight(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calibration weight of each current mark: present full-time 1, present part-time 0.5,
+    else 0.
+    """
     f = frames_for(spark, base_dir)
     return att.attendance_weight(f.current_attendance, f.sources.riders, f.sources.rider_profiles)
 
 
 def attendance_status_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily counts of present, penalised, excused and other riders per home cluster."""
     return att.attendance_status_mix(frames_for(spark, base_dir).attendance_summary)
 
 
 # -- order side ---------------------------------------------------------------------------
 
 def eligible_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current orders that count toward a rider's rating, one row per order, over all days."""
     return frames_for(spark, base_dir).eligible_deliveries
 
 
 def delivery_credit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per eligible order: category flags, volume weight, elapsed minutes, time limit and on-
+    time credit.
+    """
     return dlv.delivery_credit(frames_for(spark, base_dir).credited)
 
 
 def delivery_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per rider-day counts of eligible orders by category and the weighted order volume."""
     return dlv.delivery_mix(frames_for(spark, base_dir).credited)
 
 
 def on_time_credit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per rider-day sum of on-time credit, with the orders credited on time, as e-commerce, or
+    not at all.
+    """
     return dlv.on_time_credit(frames_for(spark, base_dir).credited)
 
 
 def delivery_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order side of the daily rating: one summary per rider-day under the cluster of its
+    lowest order id.
+    """
     return frames_for(spark, base_dir).delivery_summary
 
 
 def multi_cluster_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rider-days whose eligible orders ran in several clusters, where the summary picks one."""
     f = frames_for(spark, base_dir)
     return dlv.multi_cluster_days(f.eligible_deliveries, f.sources.riders)
 
 
 def chain_on_time_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily on-time performance of eligible orders per seller chain."""
     return dlv.chain_on_time_share(frames_for(spark, base_dir).credited)
 
 
 def approx_delivery_minutes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of delivery minutes per chain, to review time
+    limits.
+    """
     return dlv.approx_delivery_minutes(frames_for(spark, base_dir).credited)
 
 
 def approx_active_riders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate number of distinct riders with eligible orders per cluster and day."""
     return dlv.approx_active_riders(frames_for(spark, base_dir).eligible_deliveries)
 
 
 # -- scores and one daily run -------------------------------------------------------------
 
 def daily_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score of every eligible rider-day from attendance, hours, tickets and the matching order
+    summary.
+    """
     return frames_for(spark, base_dir).daily_score
 
 
 def cold_start_rating(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rating of every eligible rider-day as if the rider had no stored history."""
     return scoring.cold_start_rating(frames_for(spark, base_dir).daily_score)
 
 
 def lost_order_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rider-days whose eligible orders never reach the rating, and why."""
     f = frames_for(spark, base_dir)
     return scoring.lost_order_days(f.delivery_summary, f.attendance_summary)
 
@@ -173,12 +215,16 @@ def latest_rating(spark: SparkSession, base_dir: str, day: dt.date = FIRST_DAY)
 
 def carried_riders(spark: SparkSession, base_dir: str, first: dt.date = FIRST_DAY,
                    last: dt.date = LAST_DAY) -> DataFrame:
+    """Riders whose stored row is written again under its old date because they have no rated
+    day.
+    """
     f = frames_for(spark, base_dir)
     return smoothing.carried_riders(f.attendance_summary, f.sources.rating_state, first, last)
 
 
 def state_restart_gaps(spark: SparkSession, base_dir: str,
                        state_date: dt.date = FIRST_DAY - ONE_DAY) -> DataFrame:
+    """Rated days on which a rider's smoothing restarts because the day before has no stored row."""
     f = frames_for(spark, base_dir)
     return smoothing.state_restart_gaps(f.attendance_summary, f.sources.rating_state, state_date)
 
@@ -193,6 +239,7 @@ def rating_replay(spark: SparkSession, base_dir: str, first: dt.date = FIRST_DAY
 
 def rating_changes(spark: SparkSession, base_dir: str, first: dt.date = FIRST_DAY,
                    last: dt.date = LAST_DAY) -> DataFrame:
+    """Day-over-day change of each rider's stored rating after a replay, to spot sharp drops."""
     return smoothing.rating_changes(rating_replay(spark, base_dir, first, last), first, last)
 
 
@@ -200,18 +247,21 @@ def rating_changes(spark: SparkSession, base_dir: str, first: dt.date = FIRST_DA
 
 def cluster_daily_ratings(spark: SparkSession, base_dir: str, first: dt.date = FIRST_DAY,
                           last: dt.date = LAST_DAY) -> DataFrame:
+    """Daily rating overview per home cluster from the replayed ratings table."""
     table = in_range(rating_replay(spark, base_dir, first, last), first, last)
     return stored_ratings.cluster_daily_ratings(table)
 
 
 def cluster_rating_rank(spark: SparkSession, base_dir: str, first: dt.date = FIRST_DAY,
                         last: dt.date = LAST_DAY) -> DataFrame:
+    """Each rider's place within their cluster and day, lowest weighted score first."""
     table = in_range(rating_replay(spark, base_dir, first, last), first, last)
     return stored_ratings.cluster_rating_rank(table)
 
 
 def approx_rating_quantiles(spark: SparkSession, base_dir: str, first: dt.date = FIRST_DAY,
                             last: dt.date = LAST_DAY) -> DataFrame:
+    """Approximate rating quartiles per cluster and day from the replayed ratings table."""
     table = in_range(rating_replay(spark, base_dir, first, last), first, last)
     return stored_ratings.approx_rating_quantiles(table)
 
@@ -266,10 +316,12 @@ def ratings_upsert(spark: SparkSession, base_dir: str, day: dt.date = FIRST_DAY)
 # -- data quality -------------------------------------------------------------------------
 
 def key_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repeated and missing keys in every source table, so joins cannot multiply rows unnoticed."""
     return quality.key_checks(load_sources(spark, base_dir))
 
 
 def dangling_references(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of references that point at nothing, per referencing column."""
     return quality.dangling_references(load_sources(spark, base_dir))
 
 
@@ -282,6 +334,7 @@ def input_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_rows(spark: SparkSession, base_dir: str, first: dt.date = FIRST_DAY,
               last: dt.date = LAST_DAY) -> DataFrame:
+    """Source rows recorded after the daily run of their day, per table, day and rider."""
     return quality.late_rows(load_sources(spark, base_dir), first, last)
 
 
@@ -299,11 +352,13 @@ def _calibration_inputs(spark: SparkSession, base_dir: str):
 
 
 def bb_only_days(spark: SparkSession, base_dir: str, run_date: dt.date = CALIBRATION_RUN) -> DataFrame:
+    """Rider-days in the calibration window on which every order came from the grocery chain."""
     _, mix, _ = _calibration_inputs(spark, base_dir)
     return calibration.bb_only_days(mix, run_date)
 
 
 def baseline_days(spark: SparkSession, base_dir: str, run_date: dt.date = CALIBRATION_RUN) -> DataFrame:
+    """Rider-days in the calibration window with no grocery and no e-commerce order."""
     _, mix, _ = _calibration_inputs(spark, base_dir)
     return calibration.baseline_days(mix, run_date)
 
@@ -315,14 +370,17 @@ def _efficiency(spark: SparkSession, base_dir: str, first_run: dt.date, last_run
 
 
 def cohort_efficiency(spark: SparkSession, base_dir: str, run_date: dt.date = CALIBRATION_RUN) -> DataFrame:
+    """Orders per weighted attendance day for the grocery-only and the baseline cohort."""
     return _efficiency(spark, base_dir, run_date, run_date).drop("run_date")
 
 
 def weight_calibration(spark: SparkSession, base_dir: str, run_date: dt.date = CALIBRATION_RUN) -> DataFrame:
+    """Both cohorts and the calibrated grocery weight for one run date."""
     return calibration.calibrated_weights(_efficiency(spark, base_dir, run_date, run_date))
 
 
 def calibrated_weight(spark: SparkSession, base_dir: str, run_date: dt.date = CALIBRATION_RUN) -> DataFrame:
+    """The grocery weight derived from the two cohort efficiencies, with its fallback flag."""
     return weight_calibration(spark, base_dir, run_date).select(
         "run_date", "bb_eff", "baseline_eff", "bb_weight", "fallback")
 
