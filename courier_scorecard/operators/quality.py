@@ -55,6 +55,19 @@ def key_checks(sources: Sources) -> DataFrame:
                    for name, keys in SOURCE_KEYS.items()])
 
 
+UNIQUE_DIMENSIONS = ("clusters", "ticket_categories", "sellers", "riders", "rider_profiles")
+
+
+def require_unique_keys(sources: Sources, tables: tuple[str, ...] = UNIQUE_DIMENSIONS) -> None:
+    """Raise when a dimension the rating joins to repeats a key: a repeated rider or
+    seller row would multiply orders and tickets silently. Only one row per table
+    reaches the driver."""
+    checks = _union([key_check(t, getattr(sources, t), SOURCE_KEYS[t]) for t in tables])
+    bad = [(r.table_name, r.repeated_keys) for r in checks.where("repeated_keys > 0").collect()]
+    if bad:
+        raise ValueError(f"repeated keys in {', '.join(f'{t} ({n})' for t, n in bad)}")
+
+
 def dangling_references(sources: Sources) -> DataFrame:
     """NULL and dangling references per referencing column; every stored row counts."""
     out = []

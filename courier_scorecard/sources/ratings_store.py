@@ -54,6 +54,18 @@ class RatingsTable:
              .partitionBy("date").parquet(self.path))
         return self
 
+    def register(self, name: str) -> None:
+        """Register the table in the session catalog as an external table partitioned by
+        date, so it can be queried with SQL; its partitions are discovered from storage."""
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STORED_RATING_SCHEMA.fields)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
+                       f"PARTITIONED BY (`date`) LOCATION '{self.path}'")
+        self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+
+    def unregister(self, name: str) -> None:
+        """Remove the catalog entry; the table is external, so its data stays in place."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
     # -- reads ----------------------------------------------------------------------
     def completed_days(self) -> list[dt.date]:
         """Rated days whose run finished, oldest first (one marker file per day)."""

@@ -43,3 +43,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def load_sources(spark: SparkSession, base_dir: str) -> Sources:
     return Sources(**{f.name: read_table(spark, base_dir, f.name) for f in fields(Sources)})
+
+
+def load_catalog_sources(spark: SparkSession, database: str) -> Sources:
+    """The same sources from catalog tables `database.<name>`, cast to the declared schemas."""
+    def table(name: str) -> DataFrame:
+        schema = SOURCE_SCHEMAS[name]
+        df = spark.table(f"{database}.{name}")
+        return df.select(*(df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields))
+    return Sources(**{f.name: table(f.name) for f in fields(Sources)})
