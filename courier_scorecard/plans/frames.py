@@ -31,25 +31,34 @@ class RatingFrames:
 
     `day_weights`, when given, is a frame (date, bb_weight) of per-day grocery weights
     that replaces the policy's weight on the days it lists. `as_run` builds the views
-    each daily run saw at its run time instead of the current ones.
+    each daily run saw at its run time instead of the current ones. `current_inputs`
+    says the deliveries and attendance sources already hold one current row per key
+    (for example the tables the streaming merges keep); they are then used as they
+    are, so a one-day run reads only that day's rows instead of every version.
     """
 
     def __init__(self, sources: Sources, policy: RatingPolicy = DEFAULT_POLICY,
-                 day_weights: DataFrame | None = None, as_run: bool = False):
+                 day_weights: DataFrame | None = None, as_run: bool = False,
+                 current_inputs: bool = False):
         self.sources = sources
         self.policy = policy
         self.day_weights = day_weights
         self.as_run = as_run
+        self.current_inputs = current_inputs
 
     # -- current versions --------------------------------------------------------------
     @cached_property
     def current_deliveries(self) -> DataFrame:
+        if self.current_inputs:
+            return self.sources.deliveries
         if self.as_run:
             return versions.deliveries_as_run(self.sources.deliveries)
         return versions.current_deliveries(self.sources.deliveries)
 
     @cached_property
     def current_attendance(self) -> DataFrame:
+        if self.current_inputs:
+            return self.sources.attendance
         if self.as_run:
             return versions.attendance_as_run(self.sources.attendance)
         return versions.current_attendance(self.sources.attendance)

@@ -326,10 +326,19 @@ def dangling_references(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def input_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Quarantined source rows with their first failing rule, written as their own table."""
-    path = work_path(spark, "quarantine")
-    quality.quarantine(load_sources(spark, base_dir)).write.parquet(path)
-    return spark.read.parquet(path)
+    """Quarantined source rows with their first failing rule.
+
+    The quarantine is written as its own table, and the sources the rating may use
+    (current versions of usable rows, copies taken once) are written beside it; a
+    rating over `<folder>/usable` sees only those rows.
+    """
+    folder = work_path(spark, "validated")
+    sources = load_sources(spark, base_dir)
+    quality.quarantine(sources).write.parquet(f"{folder}/quarantine")
+    usable = quality.usable_sources(sources)
+    for name in ("deliveries", "attendance", "tickets", "chain_slas"):
+        getattr(usable, name).write.parquet(f"{folder}/usable/{name}.parquet")
+    return spark.read.parquet(f"{folder}/quarantine")
 
 
 def late_rows(spark: SparkSession, base_dir: str, first: dt.date = FIRST_DAY,

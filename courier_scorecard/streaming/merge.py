@@ -104,3 +104,46 @@ def run_to_end(stream: DataFrame, process: Callable[[DataFrame, int], None], che
     query = (stream.writeStream.foreachBatch(process).outputMode(output_mode)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+class DayTable:
+    """Current rows partitioned by the day a timestamp column falls on.
+
+    It holds the same current rows as a key-bucketed table, arranged so that all rows
+    of a few days can be read without scanning the rest.
+    """
+
+    DAY = "_day"
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
+                 keys: Sequence[str], day_of: str):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self.keys, self.day_of = list(keys), day_of
+        self._full = T.StructType(list(schema.fields) + [T.StructField(self.DAY, T.DateType())])
+        if not path_exists(spark, self.path):
+            spark.createDataFrame([], self._full).write.partitionBy(self.DAY).parquet(self.path)
+
+    def rows_of_days(self, days: list) -> DataFrame:
+        return (self.spark.read.schema(self._full).parquet(self.path)
+                .where(F.col(self.DAY).isin(*days)).select(*self.schema.fieldNames()))
+
+    def replace_rows(self, old: DataFrame, new: DataFrame) -> list:
+        """Move rows whose current version changed: `old` holds their previous current
+        rows (possibly none), `new` their current rows. Returns the touched days."""
+        day = F.to_date(F.col(self.day_of))
+        days = [r[0] for r in old.select(day).union(new.select(day)).distinct().collect()
+                if r[0] is not None]
+        if not days:
+            return days
+        moved = old.select(*self.keys).unionByName(new.select(*self.keys)).distinct()
+        kept = self.rows_of_days(days).join(moved, self.keys, "left_anti")
+        out = kept.unionByName(new.select(*self.schema.fieldNames())).withColumn(self.DAY, day)
+        obs = Observation()
+        (out.where(F.col(self.DAY).isNotNull()).observe(obs, F.collect_set(self.DAY).alias("written"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(self.DAY).parquet(self.path))
+        written = set(obs.get.get("written") or [])
+        for d in set(days) - written:
+            self.spark.createDataFrame([], self.schema).write.mode("overwrite") \
+                .parquet(f"{self.path}/{self.DAY}={d.isoformat()}")
+        return days
