@@ -147,3 +147,22 @@ class DayTable:
             self.spark.createDataFrame([], self.schema).write.mode("overwrite") \
                 .parquet(f"{self.path}/{self.DAY}={d.isoformat()}")
         return days
+
+    def merge_latest(self, batch: DataFrame, order_col: str) -> list:
+        """Upsert rows whose key includes their day (or whose day never changes): per key
+        keep the greatest `order_col`, rewriting only the days the batch touches."""
+        day = F.to_date(F.col(self.day_of))
+        days = [r[0] for r in batch.select(day).distinct().collect() if r[0] is not None]
+        if not days:
+            return days
+        merged = latest_rows(self.rows_of_days(days).unionByName(batch.select(*self.schema.fieldNames())),
+                             self.keys, order_col)
+        (merged.withColumn(self.DAY, day).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(self.DAY).parquet(self.path))
+        return days
+
+    def rows_between(self, first, last) -> DataFrame:
+        """All rows of the days from `first` to `last`; only those partitions are read."""
+        return (self.spark.read.schema(self._full).parquet(self.path)
+                .where(F.col(self.DAY).between(F.lit(first), F.lit(last)))
+                .select(*self.schema.fieldNames()))

@@ -118,3 +118,9 @@ def test_streaming_rating_equals_replay(spark, small, scratch):
     frames = q.RatingFrames(limited)
     expected = replay(frames, seeded_store(frames), first, last).read()
     assert _rows(store.read(), RATING_COLUMNS) == _rows(expected, RATING_COLUMNS)
+
+
+def test_streaming_rating_job_equals_replay_over_the_whole_span(spark, small):
+    got = jobs.streaming_daily_rating(spark, small)
+    expected = q.rating_replay(spark, small)
+    assert _rows(got, RATING_COLUMNS) == _rows(expected, RATING_COLUMNS)
