@@ -1,0 +1 @@
+"""Column expressions of the rating rules."""

@@ -1,0 +1 @@
+"""DataFrame operators of the rating: each takes and returns DataFrames."""

@@ -1,0 +1 @@
+"""Composed jobs: daily runs, replays, publishing and ready-to-run queries."""

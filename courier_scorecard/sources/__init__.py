@@ -1,0 +1 @@
+"""Readers and writers: source tables, the ratings table, exports and ingest."""
