@@ -32,6 +32,26 @@ def current_deliveries(deliveries: DataFrame) -> DataFrame:
     return latest_rows(deliveries, ["order_id"], "updated_at")
 
 
+def current_deliveries_between(deliveries: DataFrame, first, last) -> DataFrame:
+    """Current versions of the orders whose current version is scheduled from `first`
+    to `last`, reading full rows only for versions scheduled in that window.
+
+    The window's versions are de-duplicated; a candidate is current when no version of
+    the order, scheduled anywhere, was recorded later. That check reads two columns of
+    the whole table and only for the window's orders, instead of every column of every
+    version.
+    """
+    start = F.lit(first).cast("timestamp_ntz")
+    end = F.date_add(F.lit(last), 1).cast("timestamp_ntz")
+    window = deliveries.where((F.col("scheduled_time") >= start) & (F.col("scheduled_time") < end))
+    candidates = current_deliveries(window)
+    newest = (deliveries.select("order_id", "updated_at")
+              .join(candidates.select("order_id"), "order_id", "left_semi")
+              .groupBy("order_id").agg(F.max("updated_at").alias("_newest")))
+    return (candidates.join(newest, "order_id")
+            .where(F.col("updated_at") == F.col("_newest")).drop("_newest"))
+
+
 def current_attendance(attendance: DataFrame) -> DataFrame:
     """Latest mark of every rider-day, all columns unchanged."""
     return latest_rows(attendance, ["rider_id", "attendance_date"], "marked_at")

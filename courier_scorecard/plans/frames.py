@@ -35,16 +35,20 @@ class RatingFrames:
     says the deliveries and attendance sources already hold one current row per key
     (for example the tables the streaming merges keep); they are then used as they
     are, so a one-day run reads only that day's rows instead of every version.
+    `window` = (first, last) limits the views to those days: only versions scheduled in
+    the window are read in full, which is how a single daily run stays cheap over a
+    long version history.
     """
 
     def __init__(self, sources: Sources, policy: RatingPolicy = DEFAULT_POLICY,
                  day_weights: DataFrame | None = None, as_run: bool = False,
-                 current_inputs: bool = False):
+                 current_inputs: bool = False, window: tuple | None = None):
         self.sources = sources
         self.policy = policy
         self.day_weights = day_weights
         self.as_run = as_run
         self.current_inputs = current_inputs
+        self.window = window
 
     # -- current versions --------------------------------------------------------------
     @cached_property
@@ -53,6 +57,8 @@ class RatingFrames:
             return self.sources.deliveries
         if self.as_run:
             return versions.deliveries_as_run(self.sources.deliveries)
+        if self.window is not None:
+            return versions.current_deliveries_between(self.sources.deliveries, *self.window)
         return versions.current_deliveries(self.sources.deliveries)
 
     @cached_property

@@ -199,7 +199,7 @@ def prior_state_read(spark: SparkSession, base_dir: str,
 
 
 def _first_run(spark: SparkSession, base_dir: str, day: dt.date):
-    f = frames_for(spark, base_dir)
+    f = frames_for(spark, base_dir, window=(day, day))
     return rate_day(f.scores_of(day), prior_state(f.sources.rating_state, day))
 
 
@@ -269,7 +269,7 @@ def approx_rating_quantiles(spark: SparkSession, base_dir: str, first: dt.date =
 # -- one published run --------------------------------------------------------------------
 
 def _published(spark: SparkSession, base_dir: str, day: dt.date):
-    f = frames_for(spark, base_dir)
+    f = frames_for(spark, base_dir, window=(day, day))
     store = seeded_store(f)
     return f, publish_day(f, store, day, work_path(spark, "published")), store
 
@@ -306,7 +306,7 @@ def stage_counts(spark: SparkSession, base_dir: str,
 
 def ratings_upsert(spark: SparkSession, base_dir: str, day: dt.date = FIRST_DAY) -> DataFrame:
     """The stored table after upserting the run's published rows for `day`."""
-    f = frames_for(spark, base_dir)
+    f = frames_for(spark, base_dir, window=(day, day))
     store = seeded_store(f)
     rows = rate_day(f.scores_of(day), prior_state(f.sources.rating_state, day)).latest
     store.upsert(smoothing.to_storage_form(rows), [day - ONE_DAY, day])
@@ -430,9 +430,9 @@ def calibrated_rating_replay(spark: SparkSession, base_dir: str, first: dt.date
 def daily_rating(spark: SparkSession, base_dir: str,
                  run_date: dt.date = FIRST_DAY + ONE_DAY) -> DataFrame:
     """The rows the daily run on `run_date` upserts (storage form), on the stored state."""
-    f = frames_for(spark, base_dir)
-    store = seeded_store(f)
     day = run_date - ONE_DAY
+    f = frames_for(spark, base_dir, window=(day, day))
+    store = seeded_store(f)
     result = run_day(store, f.scores_of(day), day, f.policy, keep=True)
     return smoothing.to_storage_form(result.latest)
 

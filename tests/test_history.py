@@ -68,3 +68,23 @@ def test_day_weights_equal_a_policy_with_that_weight(spark, small):
     assert rows(by_day) == rows(by_policy)
     other = q.frames_for(spark, small, day_weights=weights).scores_of(dt.date(2025, 3, 4))
     assert rows(other) == rows(q.frames_for(spark, small).scores_of(dt.date(2025, 3, 4)))
+
+
+def test_windowed_current_versions_handle_rescheduled_orders(spark, odd):
+    from courier_scorecard.operators.versions import current_deliveries, current_deliveries_between
+    rows = [
+        (1, 7, 5, 2, 1, 1, T(2025, 3, 1, 9), None, T(2025, 3, 1, 9)),
+        (1, 7, 5, 2, 1, 1, T(2025, 3, 5, 9), None, T(2025, 3, 1, 10)),   # moved out of the window
+        (2, 7, 5, 2, 1, 1, T(2025, 3, 5, 9), None, T(2025, 3, 1, 9)),
+        (2, 7, 5, 2, 1, 3, T(2025, 3, 1, 9), None, T(2025, 3, 1, 10)),   # moved into the window
+        (3, 7, 5, 2, 1, 1, T(2025, 3, 1, 9), None, T(2025, 3, 1, 9)),
+        (3, 7, 5, 2, 1, 1, T(2025, 3, 1, 9), None, T(2025, 3, 1, 9)),    # exact repeat
+    ]
+    df = spark.createDataFrame(rows, SOURCE_SCHEMAS["deliveries"])
+    day = dt.date(2025, 3, 1)
+    got = sorted((r.order_id, r.status) for r in current_deliveries_between(df, day, day).collect())
+    assert got == [(2, 3), (3, 1)]
+    real = spark.read.parquet(f"{odd}/deliveries.parquet")
+    window = (dt.date(2025, 3, 3), dt.date(2025, 3, 4))
+    expected = current_deliveries(real).where(F.to_date("scheduled_time").between(*window))
+    assert sorted(current_deliveries_between(real, *window).collect()) == sorted(expected.collect())

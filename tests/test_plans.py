@@ -45,3 +45,10 @@ def test_smoothing_step_is_one_join(spark, small):
     plan = paired_rows(f.scores_of(DAY), f.sources.rating_state.where("date = date'2025-02-28'"))
     text = plan._jdf.queryExecution().optimizedPlan().toString()
     assert text.count("Join FullOuter") == 1
+
+
+def test_one_day_run_reads_that_day_of_orders_in_full(spark, small):
+    f = q.frames_for(spark, small, window=(DAY, DAY))
+    plan = plan_of(f.scores_of(DAY))
+    scans = [line for line in plan.splitlines() if "deliveries.parquet" in line]
+    assert any("GreaterThanOrEqual(scheduled_time,2025-03-01T00:00)" in s for s in scans)
