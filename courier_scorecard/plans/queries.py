@@ -352,28 +352,39 @@ def late_rows(spark: SparkSession, base_dir: str, first: dt.date = FIRST_DAY,
 CALIBRATION_RUN = dt.date(2025, 3, 31)
 
 
-def _calibration_inputs(spark: SparkSession, base_dir: str):
-    f = frames_for(spark, base_dir)
+def _calibration_inputs(spark: SparkSession, base_dir: str, window: tuple | None = None):
+    """Per rider-day order mix and attendance weights; with `window` = (first, last)
+    only those days are read in full."""
+    f = frames_for(spark, base_dir, window=window)
     s = f.sources
     mix = calibration.order_day_mix(f.current_deliveries, s.sellers)
     weights = att.attendance_weight(f.current_attendance, s.riders, s.rider_profiles)
+    if window is not None:
+        in_window = F.col("attendance_date").between(F.lit(window[0]), F.lit(window[1]))
+        weights = weights.where(in_window)
+        mix = mix.where(F.col("date").between(F.lit(window[0]), F.lit(window[1])))
     return f, mix, weights
 
 
+def _calibration_window(run_date: dt.date) -> tuple[dt.date, dt.date]:
+    return run_date - dt.timedelta(days=DEFAULT_POLICY.calibration_days), run_date - ONE_DAY
+
+
 def bb_only_days(spark: SparkSession, base_dir: str, run_date: dt.date = CALIBRATION_RUN) -> DataFrame:
     """Rider-days in the calibration window on which every order came from the grocery chain."""
-    _, mix, _ = _calibration_inputs(spark, base_dir)
+    _, mix, _ = _calibration_inputs(spark, base_dir, _calibration_window(run_date))
     return calibration.bb_only_days(mix, run_date)
 
 
 def baseline_days(spark: SparkSession, base_dir: str, run_date: dt.date = CALIBRATION_RUN) -> DataFrame:
     """Rider-days in the calibration window with no grocery and no e-commerce order."""
-    _, mix, _ = _calibration_inputs(spark, base_dir)
+    _, mix, _ = _calibration_inputs(spark, base_dir, _calibration_window(run_date))
     return calibration.baseline_days(mix, run_date)
 
 
 def _efficiency(spark: SparkSession, base_dir: str, first_run: dt.date, last_run: dt.date):
-    _, mix, weights = _calibration_inputs(spark, base_dir)
+    window = (_calibration_window(first_run)[0], _calibration_window(last_run)[1])
+    _, mix, weights = _calibration_inputs(spark, base_dir, window if first_run == last_run else None)
     totals = calibration.cohort_day_totals(mix, weights)
     return calibration.cohort_efficiency_by_run_date(totals, first_run, last_run)
 
