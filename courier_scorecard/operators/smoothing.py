@@ -73,9 +73,9 @@ def _pairing_sql(policy: RatingPolicy) -> str:
     alpha = _d(p.smoothing_alpha)
     new_w = (f"CASE WHEN s.rider_id IS NULL THEN n.score "
              f"WHEN {status} IN ({excused}) THEN s.weighted_score "
-             f"WHEN s.days_counted < {p.warmup_days} "
-             f"THEN (n.score + s.weighted_score * s.days_counted) / (1 + s.days_counted) "
-             f"ELSE s.weighted_score * (1.0D - {alpha}) + n.score * {alpha} END")
+             f"WHEN s.days_counted >= {p.warmup_days} "
+             f"THEN s.weighted_score * (1.0D - {alpha}) + n.score * {alpha} "
+             f"ELSE (n.score + s.weighted_score * s.days_counted) / (1 + s.days_counted) END")
     new_k = (f"CASE WHEN s.rider_id IS NULL THEN CAST(0 AS BIGINT) "
              f"WHEN {status} IN ({excused}) THEN s.days_counted ELSE s.days_counted + 1 END")
     new_vals = {c: f"n.{c}" for c in RATING_COLUMNS}

@@ -265,3 +265,15 @@ def test_calibration_falls_back_without_cohorts(spark):
     run = dt.date(2025, 3, 31)
     w = calibration.calibrated_weights(calibration.cohort_efficiency_by_run_date(empty, run, run)).first()
     assert (w.bb_eff, w.baseline_eff, w.bb_weight, w.fallback) == (None, None, 0.75, True)
+
+
+def test_state_without_a_count_takes_the_running_mean_branch(spark):
+    schema = ("rider_id bigint, cluster_id bigint, city string, date date, attendance_status int, "
+              "total_hours bigint, order_per_hour double, n_order_count bigint, ecom_orders bigint, "
+              "bb_orders bigint, pharmacy_orders bigint, other_orders bigint, delivery_sla double, "
+              "percent_delivery_sla double, tickets_count bigint, score double, days_counted bigint, "
+              "weighted_score double, rating double")
+    state = spark.createDataFrame(
+        [(1, 2, "Ulo", dt.date(2025, 2, 28), 0, 8, 0.0, 0, 0, 0, 0, 0, 0.0, 0.0, 0, 50.0, None, 50.0, 2.0)], schema)
+    row = paired_rows(_score_row(spark, D, 0, 80.0), state).first().new_row
+    assert (row.weighted_score, row.days_counted) == (None, None)
