@@ -31,7 +31,9 @@ def write_scores(frames: RatingFrames, first: dt.date, last: dt.date) -> DataFra
     path = work_path(spark, "scores")
     scores = frames.daily_score.where(F.col("date").between(F.lit(first), F.lit(last)))
     schema = scores.schema
-    scores.write.partitionBy("date").parquet(path)
+    # Range partitioning gives each task a contiguous slice of days, so every day is a
+    # few well-sized files rather than one small file per task and day.
+    scores.repartitionByRange("date", "rider_id").write.partitionBy("date").parquet(path)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
