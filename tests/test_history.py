@@ -88,3 +88,15 @@ def test_windowed_current_versions_handle_rescheduled_orders(spark, odd):
     window = (dt.date(2025, 3, 3), dt.date(2025, 3, 4))
     expected = current_deliveries(real).where(F.to_date("scheduled_time").between(*window))
     assert sorted(current_deliveries_between(real, *window).collect()) == sorted(expected.collect())
+
+
+def test_rerun_starts_where_an_order_left_a_day(spark, small):
+    s = q.load_sources(spark, small)
+    orders = spark.createDataFrame([
+        (1, 7, 5, 2, 1, 1, T(2025, 3, 2, 9), None, T(2025, 3, 1, 9)),
+        (1, 7, 5, 2, 1, 1, T(2025, 3, 4, 9), None, T(2025, 3, 1, 10)),   # moved, not late
+        (2, 7, 5, 2, 1, 1, T(2025, 3, 5, 9), None, T(2025, 3, 6, 1)),    # late for 03-05
+    ], SOURCE_SCHEMAS["deliveries"])
+    quiet = s.replace(deliveries=orders, attendance=s.attendance.limit(0), tickets=s.tickets.limit(0))
+    frames = q.RatingFrames(quiet)
+    assert late_rerun.earliest_touched_day(frames, dt.date(2025, 3, 1), dt.date(2025, 3, 31)) == dt.date(2025, 3, 2)

@@ -70,3 +70,15 @@ def test_repeated_dimension_keys_are_refused(spark, small):
     quality.require_unique_keys(s)
     with pytest.raises(ValueError, match="riders"):
         quality.require_unique_keys(s.replace(riders=s.riders.unionByName(s.riders.limit(1))))
+
+
+def test_ingest_copies_tables_with_declared_schemas(spark, odd, scratch):
+    from courier_scorecard.sources import ingest
+    s = load_sources(spark, odd)
+    tables = {name: getattr(s, name) for name in ingest.INGESTED_TABLES}
+    summary = {r.table_name: r.rows for r in ingest.ingest(spark, tables, f"{scratch}/copy").collect()}
+    for name, df in tables.items():
+        copy = ingest.read_ingested(spark, f"{scratch}/copy", name)
+        assert copy.schema == df.schema
+        assert summary[name] == df.count()
+        assert sorted(map(tuple, copy.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
