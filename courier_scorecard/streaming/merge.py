@@ -19,6 +19,8 @@ from ..operators.versions import latest_rows
 from ..sources.ratings_store import path_exists
 
 BUCKET = "_bucket"
+# Buckets of a current-state table: choose about one per 0.5-1 GB of table, so a
+# micro-batch rewrites few, moderately sized buckets.
 DEFAULT_BUCKETS = 64
 
 
