@@ -7,7 +7,8 @@ value rather than a code change.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, fields, replace
 
 
 @dataclass(frozen=True)
@@ -71,5 +72,18 @@ class RatingPolicy:
     def with_bb_weight(self, weight: float) -> "RatingPolicy":
         return replace(self, bb_weight=float(weight))
 
+    @classmethod
+    def from_mapping(cls, values: Mapping[str, object]) -> "RatingPolicy":
+        """A policy from plain values (for example a JSON config); missing settings
+        keep their defaults, lists become tuples and unknown names are refused."""
+        known = {f.name for f in fields(cls)}
+        unknown = sorted(set(values) - known)
+        if unknown:
+            raise ValueError(f"unknown policy settings: {', '.join(unknown)}")
+
+        def frozen(v):
+            return tuple(frozen(x) for x in v) if isinstance(v, (list, tuple)) else v
+        return cls(**{k: frozen(v) for k, v in values.items()})
+
 
 DEFAULT_POLICY = RatingPolicy()

@@ -277,3 +277,12 @@ def test_state_without_a_count_takes_the_running_mean_branch(spark):
         [(1, 2, "Ulo", dt.date(2025, 2, 28), 0, 8, 0.0, 0, 0, 0, 0, 0, 0.0, 0.0, 0, 50.0, None, 50.0, 2.0)], schema)
     row = paired_rows(_score_row(spark, D, 0, 80.0), state).first().new_row
     assert (row.weighted_score, row.days_counted) == (None, None)
+
+
+def test_policy_from_a_config_mapping():
+    from courier_scorecard.policy import DEFAULT_POLICY, RatingPolicy
+    policy = RatingPolicy.from_mapping({"bb_weight": 0.8, "shift_default_hours": [[0, 4.0], [2, 11.0]]})
+    assert policy.bb_weight == 0.8 and policy.shift_default_hours == DEFAULT_POLICY.shift_default_hours
+    assert hash(policy)
+    with pytest.raises(ValueError, match="bogus"):
+        RatingPolicy.from_mapping({"bogus": 1})
