@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.rules import contains_word, repaired_hours
 from ..policy import DEFAULT_POLICY, RatingPolicy
 from ..session import bounded_broadcast
-from .eligibility import eligible_riders, rider_directory
+from .eligibility import active_riders, usable_clusters
 from .versions import distinct_tickets
 
 
@@ -51,12 +51,17 @@ ATTENDANCE_SUMMARY_COLUMNS = ("rider_id", "date", "rider_name", "cluster_id", "c
 
 def rated_people(riders: DataFrame, clusters: DataFrame, rider_profiles: DataFrame,
                  policy: RatingPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Eligible riders with their home cluster and profile attributes, one row each."""
-    directory = rider_directory(riders, rider_profiles).select(
-        "rider_id", "rider_name", "city", "role", "shift_type")
-    return (eligible_riders(riders, clusters, rider_profiles, policy)
-            .select("rider_id", "cluster_id", "cluster_name")
-            .join(directory, "rider_id"))
+    """Eligible riders with their home cluster and profile attributes, one row each:
+    the eligible riders of `eligible_riders` with the attributes of `rider_directory`,
+    from one join of riders to profiles."""
+    profiles = rider_profiles.select(
+        "profile_id",
+        F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("rider_name"),
+        "city", "role", "shift_type")
+    return (active_riders(riders, policy)
+            .join(bounded_broadcast(usable_clusters(clusters, policy)), "cluster_id")
+            .join(profiles, "profile_id", "left")
+            .select("rider_id", "cluster_id", "cluster_name", "rider_name", "city", "role", "shift_type"))
 
 
 def attendance_summary(current_attendance: DataFrame, people: DataFrame, tickets: DataFrame,
