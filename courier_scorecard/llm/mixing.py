@@ -104,8 +104,9 @@ def _taken_until(queue: DataFrame, targets: DataFrame, most_repeats: int) -> Dat
               .withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(most_repeats - 1))))
               .withColumn("finish", (F.col("words") + F.col("round") * F.col("source_size")) / F.col("target"))
               .select("of", "round", "shuffle", "size", "finish"))
-    # Nothing is due after time 1 but what rounding and the last documents leave of the budget.
-    moment = F.least(F.floor(F.col("finish") * RANGES), F.lit(2 * RANGES))
+    # The targets are reached at time 1; the ranges after it widen, so that any time has one.
+    time = F.col("finish")
+    moment = F.floor(RANGES * F.when(time <= 1, time).otherwise(2 - 1 / time))
     spent = running_total(served, [], moment, ["finish", "of", "shuffle"], "size", "spent")
     budget = targets.agg(F.sum("target")).first()[0] or 0.0
     return (spent.where(F.col("spent") <= budget + 0.5)

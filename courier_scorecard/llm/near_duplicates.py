@@ -15,8 +15,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .components import connected_components
 from .storage import store
@@ -65,6 +67,12 @@ def _describe(batches: Iterable[pa.RecordBatch], width: int, signed: bool) -> It
             ["id", "n_shingles", "node", "signature" if signed else "text"])
 
 
+def _keyed(batches: Iterable[pa.RecordBatch], text: str, width: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = [set_key(s) if len(s) else None for s in _sets(pc.struct_field(batch["doc"], text), width)]
+        yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(keys, pa.int64())], ["doc", "node"])
+
+
 def _orders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         codes = np.frombuffer(b"".join(batch["signature"].to_pylist()), dtype=np.uint8).reshape(-1, SIGNATURE)
@@ -125,15 +133,7 @@ def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id", text_c
     component's id, so a component of null ids alone has none and keeps nothing.
     """
     source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    described = store(_mapped(source, _describe, "id long, n_shingles long, node long, signature binary",
-                              width=width, signed=True), "signatures")
-    nodes = described.where("node is not null").groupBy("node").agg(F.first("signature").alias("signature"))
-    links = store(_links(source, store(nodes, "nodes"), width, percent), "links")
-
-    components = connected_components(links)
-    classes = described.where("node is not null").groupBy("node").agg(F.min("id").alias("least"))
-    placed = classes.join(components, "node", "left").select(
-        "node", "least", F.coalesce("component", "node").alias("component"))
+    described, placed = _placed(source, width, percent)
     smallest = placed.groupBy("component").agg(F.min("least").alias("component_id"))
     members = store(placed.join(smallest, "component").select("node", "component_id"), "members")
     found = (described.where("node is not null").select("id", "n_shingles", "node").join(members, "node")
@@ -142,6 +142,39 @@ def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id", text_c
     return found.union(alone).withColumn("kept", F.coalesce(F.col("id") == F.col("component_id"), F.lit(False)))
 
 
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                         width: int = 5, percent: int = 75) -> DataFrame:
+    """`docs` with one row of each near-duplicate component, the one with the smallest id.
+
+    Rows without words are all kept. Null ids come last; one of several rows with the same id
+    and text is kept.
+    """
+    source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
+    _, placed = _placed(source, width, percent)
+    first = F.struct(F.col("least").isNull().alias("unknown"), "least", "node")
+    kept = placed.groupBy("component").agg(F.min_by("node", first).alias("node")).select("node")
+    rows = docs.withColumn(text_column, F.col(text_column).cast("string")).select(F.struct("*").alias("doc"))
+    keyed = rows.mapInArrow(partial(_keyed, text=text_column, width=width),
+                            T.StructType([*rows.schema.fields, T.StructField("node", T.LongType())]))
+    id_ = F.col("doc")[id_column]
+    one = (keyed.where("node is not null").groupBy("node")
+           .agg(F.min_by("doc", F.struct(id_.isNull().alias("unknown"), id_.alias("id"))).alias("doc"))
+           .join(kept, "node", "left_semi"))
+    return one.select("doc.*").union(keyed.where("node is null").select("doc.*"))
+
+
+def _placed(source: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """(id, n_shingles, node, signature) of each row, and (node, least id, component) of each distinct set."""
+    described = store(_mapped(source, _describe, "id long, n_shingles long, node long, signature binary",
+                              width=width, signed=True), "signatures")
+    nodes = store(described.where("node is not null").groupBy("node")
+                  .agg(F.first("signature").alias("signature"), F.min("id").alias("least")), "nodes")
+    links = store(_links(source, nodes.select("signature", "node"), width, percent), "links")
+    placed = nodes.join(connected_components(links), "node", "left").select(
+        "node", "least", F.coalesce("component", "node").alias("component"))
+    return described, placed
+
+
 def _links(source: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
     """Confirmed links that connect every pair of similar sets, directly or through others."""
     least_equal = int(SIGNATURE * (percent / 100 - SLACK))
