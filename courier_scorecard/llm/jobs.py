@@ -17,6 +17,7 @@ from .mixing import mix_sources
 from .near_duplicates import near_duplicate_components
 from .near_vectors import near_vector_components
 from .personal_data import KINDS, find_personal_data
+from .repeated_text import find_repeated_text
 from .sharding import shard_documents
 from .toxicity import fit_toxicity
 
@@ -88,6 +89,14 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     return score_texts(table(spark, folder, "documents"), fold() == 1).withColumnRenamed("id", "doc_id")
 
 
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without passages of 100 bytes that occur earlier."""
+    found = find_repeated_text(table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
+
+
 def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and near-duplicate class of every vector."""
     return near_vector_components(table(spark, folder, "embeddings")).withColumnRenamed("id", "vec_id")
