@@ -52,8 +52,11 @@ def is_ecom(source: Column, outlet_name: Column, policy: RatingPolicy) -> Column
 
 
 def whole_minutes(start: Column, end: Column) -> Column:
-    """Whole minutes from start to end, truncated toward zero; NULL when either is NULL."""
-    return F.timestamp_diff("MINUTE", start, end)
+    """Whole minutes from start to end, truncated toward zero; NULL when either is NULL.
+
+    The difference is taken as an interval, so local times need no time zone.
+    """
+    return (end - start).cast("interval minute").cast("bigint")
 
 
 def round_one_decimal(c: Column) -> Column:

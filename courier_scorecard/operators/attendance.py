@@ -41,7 +41,7 @@ def ticket_counts(tickets: DataFrame, ticket_categories: DataFrame,
             .agg(F.count_if(counted).alias("tickets_count"),
                  F.count(F.lit(1)).alias("all_tickets"))
             .select("rider_id", "date", "tickets_count",
-                    (F.col("tickets_count") * F.lit(-10)).alias("ticket_points"), "all_tickets"))
+                    (F.col("tickets_count") * F.lit(policy.ticket_points)).alias("ticket_points"), "all_tickets"))
 
 
 ATTENDANCE_SUMMARY_COLUMNS = ("rider_id", "date", "rider_name", "cluster_id", "cluster_name",

@@ -157,12 +157,19 @@ def usable_sources(sources: Sources) -> Sources:
                            chain_slas=s.chain_slas.distinct())
 
 
-def late_rows(sources: Sources, first: dt.date, last: dt.date) -> DataFrame:
-    """Source rows recorded at or after the run of their day (next day, 00:00)."""
+def late_rows(sources: Sources, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Source rows recorded at or after the run of their day (next day, 00:00), of all days
+    or of those from `first` to `last`."""
+    wanted = F.lit(True)
+    if first is not None:
+        wanted &= F.col("date") >= F.lit(first)
+    if last is not None:
+        wanted &= F.col("date") <= F.lit(last)
+
     def late(df: DataFrame, table: str, day: F.Column, recorded: str) -> DataFrame:
         rows = df.distinct().select("rider_id", day.alias("date"), F.col(recorded).alias("rec"))
         return (rows.where(F.col("rec") >= F.date_add(F.col("date"), 1).cast("timestamp_ntz"))
-                .where(F.col("date").between(F.lit(first), F.lit(last)))
+                .where(wanted)
                 .groupBy(F.lit(table).alias("table_name"), "date", "rider_id")
                 .agg(F.count(F.lit(1)).alias("late_rows"), F.min("rec").alias("first_recorded")))
     s = sources

@@ -23,6 +23,7 @@ def cluster_daily_ratings(ratings: DataFrame) -> DataFrame:
 
 def cluster_rating_rank(ratings: DataFrame) -> DataFrame:
     """Each row's place in its cluster and day, lowest weighted score first; ties share.
+    Rows without a score come last.
 
     The rank comes from per-score counts: rows are first collapsed to one row per
     (cluster, day, weighted score), ranks are running sums over those few rows, and
@@ -31,15 +32,18 @@ def cluster_rating_rank(ratings: DataFrame) -> DataFrame:
     """
     keys = ["cluster_id", "date"]
     counts = ratings.groupBy(*keys, "weighted_score").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("weighted_score") \
+    before = Window.partitionBy(*keys).orderBy(F.col("weighted_score").asc_nulls_last()) \
         .rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)
     ranked = counts.select(
         *keys, "weighted_score",
         (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).cast("bigint").alias("rank_in_cluster"),
         F.sum("_n").over(whole).cast("bigint").alias("riders_in_cluster"))
-    return (ratings.join(ranked, [*keys, "weighted_score"])
-            .select("rider_id", "date", "cluster_id", "weighted_score", "rating",
+    same = F.lit(True)
+    for c in (*keys, "weighted_score"):
+        same &= F.col(f"r.{c}").eqNullSafe(F.col(f"k.{c}"))
+    return (ratings.alias("r").join(ranked.alias("k"), same)
+            .select("rider_id", "r.date", "r.cluster_id", "r.weighted_score", "rating",
                     "rank_in_cluster", "riders_in_cluster"))
 
 

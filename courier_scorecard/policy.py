@@ -46,6 +46,7 @@ class RatingPolicy:
     excused_statuses: tuple[int, ...] = (1, 3, 5)
     present_bonus: int = 10                   # present and delivered something
     penalty: int = -35                        # penalised day
+    ticket_points: int = -10                  # each counted complaint
 
     # Daily score.
     orders_per_hour_coeff: float = 20.0

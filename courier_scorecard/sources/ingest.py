@@ -44,8 +44,9 @@ def write_table(df: DataFrame, name: str, target_dir: str) -> str:
     out = df.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields))
     if name in _DAY_SOURCE:
         out = out.withColumn("day", F.to_date(F.col(_DAY_SOURCE[name])))
-        # A contiguous range of days per task keeps the number of files per day small.
-        out.repartitionByRange("day").write.mode("errorifexists").partitionBy("day").parquet(path)
+        # A contiguous range of days and keys per task keeps the files per day few and lets
+        # several tasks share a large day.
+        out.repartitionByRange("day", schema.fieldNames()[0]).write.mode("errorifexists").partitionBy("day").parquet(path)
     else:
         out.write.mode("errorifexists").parquet(path)
     return path

@@ -1,0 +1,75 @@
+"""Replacing whole partitions of a Parquet table so that a stop never loses rows.
+
+New contents are written beside the table first. One marker file then declares them
+complete, and only after that the folders are exchanged by renaming. A stop before the
+marker leaves the table as it was; a stop after it is finished by the next
+`finish_replacements`, which every table calls before it is used. The replaced folders are
+kept under `_replaced`, which readers ignore, until the table's owner clears them.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+
+_PENDING, _REPLACED, _READY = "_pending", "_replaced", ".ready"
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds `path`, and the path in its form."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def prepare_replacement(rows: DataFrame, path: str, column: str, values: Iterable) -> None:
+    """Write `rows` beside the table as the new contents of their partitions.
+
+    `values` names partitions that lose all rows if `rows` has none for them.
+    """
+    spark = rows.sparkSession
+    name = uuid.uuid4().hex[:12]
+    pending = f"{path}/{_PENDING}/{name}"
+    rows.write.partitionBy(column).parquet(pending)
+    for value in values:
+        fs, folder = hadoop_path(spark, f"{pending}/{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}")
+        fs.mkdirs(folder)
+    fs, marker = hadoop_path(spark, f"{pending}{_READY}")
+    fs.create(marker, True).close()
+
+
+def finish_replacements(spark: SparkSession, path: str) -> None:
+    """Exchange the folders of every complete replacement that is not in place yet."""
+    fs, pending = hadoop_path(spark, f"{path}/{_PENDING}")
+    if not fs.exists(pending):
+        return
+    names = [s.getPath().getName() for s in fs.listStatus(pending)]
+    for name in sorted(n.removesuffix(_READY) for n in names if n.endswith(_READY)):
+        _, aside = hadoop_path(spark, f"{path}/{_REPLACED}/{name}")
+        fs.mkdirs(aside)
+        for status in fs.listStatus(hadoop_path(spark, f"{path}/{_PENDING}/{name}")[1]):
+            folder = status.getPath().getName()
+            if "=" not in folder:
+                continue
+            _, target = hadoop_path(spark, f"{path}/{folder}")
+            _, old = hadoop_path(spark, f"{path}/{_REPLACED}/{name}/{folder}")
+            if fs.exists(target):
+                fs.rename(target, old)
+            fs.rename(status.getPath(), target)
+        fs.rename(hadoop_path(spark, f"{path}/{_PENDING}/{name}{_READY}")[1],
+                  hadoop_path(spark, f"{path}/{_REPLACED}/{name}/done")[1])
+
+
+def replace_partitions(rows: DataFrame, path: str, column: str, values: Iterable = ()) -> None:
+    """Make `rows` the whole content of their partitions and of those in `values`.
+
+    `rows` may be computed from the partitions they replace.
+    """
+    prepare_replacement(rows, path, column, values)
+    finish_replacements(rows.sparkSession, path)

@@ -1,9 +1,8 @@
 """The stored ratings table: Parquet partitioned by date, keyed by (rider_id, date).
 
 A daily run reads one partition (the state day) and rewrites at most two (the state
-day, for riders it carries, and the rated day). Writes use dynamic partition
-overwrite, so one Spark job replaces exactly the touched partitions and leaves every
-other date alone.
+day, for riders it carries, and the rated day). A write replaces exactly the touched
+partitions in one commit and leaves every other date alone.
 
 Each completed run appends its rated day to a small log beside the data
 (`_completed_days`, ignored by Parquet partition discovery). Readers only see dates up
@@ -15,32 +14,23 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import RATING_COLUMNS, STORED_RATING_SCHEMA
+from .partitions import finish_replacements, hadoop_path, path_exists, replace_partitions
 
 KEY = ["rider_id", "date"]
 _LOG = "_completed_days"
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_path(spark, path)
-    return bool(fs.exists(p))
-
-
 class RatingsTable:
     """A ratings table at `path`."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        finish_replacements(spark, self.path)
 
     # -- lifecycle ------------------------------------------------------------------
     def exists(self) -> bool:
@@ -69,7 +59,7 @@ class RatingsTable:
     # -- reads ----------------------------------------------------------------------
     def completed_days(self) -> list[dt.date]:
         """Rated days whose run finished, oldest first (one marker file per day)."""
-        fs, log = _hadoop_path(self.spark, f"{self.path}/{_LOG}")
+        fs, log = hadoop_path(self.spark, f"{self.path}/{_LOG}")
         if not fs.exists(log):
             return []
         names = [st.getPath().getName() for st in fs.listStatus(log)]
@@ -102,25 +92,12 @@ class RatingsTable:
 
     # -- writes ---------------------------------------------------------------------
     def replace_days(self, rows: DataFrame, days: list[dt.date]) -> None:
-        """Make `rows` the whole content of each date in `days`, in one write job.
+        """Make `rows` the whole content of each date in `days`, in one commit.
 
-        Dynamic partition overwrite stages the output and swaps the touched partitions
-        only when the job commits, so `rows` may be computed from the partitions they
-        replace: every task has read its input before any partition is swapped, and a
-        retried task reads the same input again. A listed date without rows keeps no
-        rows either.
+        `rows` may be computed from the partitions they replace. A listed date without
+        rows keeps no rows either.
         """
-        obs = Observation()
-        counts = [F.count_if(F.col("date") == F.lit(d)).alias(f"d{i}") for i, d in enumerate(days)]
-        self._write(rows.select(*RATING_COLUMNS).observe(obs, *counts))
-        written = obs.get
-        for i, day in enumerate(days):
-            if not written.get(f"d{i}"):
-                self._empty_partition(day)
-
-    def _write(self, rows: DataFrame) -> None:
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date").parquet(self.path))
+        replace_partitions(rows.select(*RATING_COLUMNS), self.path, "date", days)
 
     def write_run(self, rows: DataFrame, day: dt.date) -> None:
         """Write what the run for rated day `day` produced: the complete rows of the state
@@ -131,14 +108,11 @@ class RatingsTable:
         riders the run did not rate again are kept, as an upsert keeps them.
         """
         part = self.partition_path(day)
-        if path_exists(self.spark, part):
-            if self.visible(day):
-                old = self.read_day(day).join(rows.where(F.col("date") == F.lit(day)).select(*KEY),
-                                              KEY, "left_anti")
-                rows = rows.select(*RATING_COLUMNS).unionByName(old)
-            else:
-                self._empty_partition(day)
-        self._write(rows.select(*RATING_COLUMNS))
+        if path_exists(self.spark, part) and self.visible(day):
+            old = self.read_day(day).join(rows.where(F.col("date") == F.lit(day)).select(*KEY),
+                                          KEY, "left_anti")
+            rows = rows.select(*RATING_COLUMNS).unionByName(old)
+        self.replace_days(rows, [day])
 
     def upsert(self, rows: DataFrame, days: list[dt.date]) -> None:
         """Replace stored rows with the same (rider_id, date) and add the rest.
@@ -156,13 +130,7 @@ class RatingsTable:
         merged = existing.join(new.select(*KEY), KEY, "left_anti").unionByName(new)
         self.replace_days(merged, days)
 
-    def _empty_partition(self, day: dt.date) -> None:
-        part = self.partition_path(day)
-        if path_exists(self.spark, part):
-            empty = self.spark.createDataFrame([], STORED_RATING_SCHEMA).drop("date")
-            empty.write.mode("overwrite").parquet(part)
-
     def record_completed(self, day: dt.date) -> None:
         """Mark a rated day as written; called only after its write job committed."""
-        fs, marker = _hadoop_path(self.spark, f"{self.path}/{_LOG}/{day.isoformat()}")
+        fs, marker = hadoop_path(self.spark, f"{self.path}/{_LOG}/{day.isoformat()}")
         fs.create(marker, True).close()

@@ -2,8 +2,7 @@
 
 A current-state table (one row per key) is partitioned into hash buckets of its key.
 Each micro-batch rewrites only the buckets its keys fall in: it reads those buckets,
-adds the batch, keeps the latest row per key and replaces the buckets with dynamic
-partition overwrite. Keeping the greatest version is idempotent and order-free, so a
+adds the batch, keeps the latest row per key and replaces the buckets in one commit. Keeping the greatest version is idempotent and order-free, so a
 batch replayed after a failure, late rows and repeated rows all leave the same table.
 """
 
@@ -11,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.versions import latest_rows
-from ..sources.ratings_store import path_exists
+from ..sources.partitions import finish_replacements, path_exists, replace_partitions
 
 BUCKET = "_bucket"
 # Buckets of a current-state table: choose about one per 0.5-1 GB of table, so a
@@ -46,6 +45,7 @@ class KeyedTable:
         self._full = T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
         if not path_exists(spark, self.path):
             spark.createDataFrame([], self._full).write.partitionBy(BUCKET).parquet(self.path)
+        finish_replacements(spark, self.path)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self._full).parquet(self.path).select(*self.schema.fieldNames())
@@ -61,16 +61,8 @@ class KeyedTable:
     def replace(self, rows: DataFrame, touched: list[int]) -> None:
         """Make `rows` the content of the touched buckets, in one write job."""
         out = rows.select(*self.schema.fieldNames()).withColumn(BUCKET, bucket_of(self.keys, self.buckets))
-        # The rows may be computed from the buckets they replace: collect the written
-        # buckets while writing (at most `buckets` values), never by reading again.
-        obs = Observation()
-        (out.observe(obs, F.collect_set(BUCKET).alias("written"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
-        written = set(obs.get.get("written") or [])
-        for b in set(touched) - written:
-            empty = self.spark.createDataFrame([], self.schema)
-            empty.write.mode("overwrite").parquet(f"{self.path}/{BUCKET}={b}")
+        # One file per bucket, whatever the number of tasks.
+        replace_partitions(out.repartition(BUCKET), self.path, BUCKET, touched)
 
     def merge_latest(self, batch: DataFrame, order_col: str) -> list[int]:
         """Upsert: per key keep the row with the greatest `order_col`. Returns the
@@ -96,6 +88,13 @@ class KeyedTable:
         self.replace(kept.unionByName(rows.select(*self.schema.fieldNames())), touched)
 
 
+def once(df: DataFrame, path: str) -> DataFrame:
+    """`df` as it was when first asked for at `path`; a repeated micro-batch gets the same rows."""
+    if not path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_to_end(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
                output_mode: str = "append") -> None:
     """Run a stream until every available row was processed, then stop.
@@ -124,43 +123,40 @@ class DayTable:
         self._full = T.StructType(list(schema.fields) + [T.StructField(self.DAY, T.DateType())])
         if not path_exists(spark, self.path):
             spark.createDataFrame([], self._full).write.partitionBy(self.DAY).parquet(self.path)
+        finish_replacements(spark, self.path)
 
     def rows_of_days(self, days: list) -> DataFrame:
         return (self.spark.read.schema(self._full).parquet(self.path)
-                .where(F.col(self.DAY).isin(*days)).select(*self.schema.fieldNames()))
+                .where(self._among(days)).select(*self.schema.fieldNames()))
+
+    def _among(self, days: list) -> F.Column:
+        """Rows of `days`; None stands for the rows without a day."""
+        known = F.col(self.DAY).isin(*[d for d in days if d is not None])
+        return known | F.col(self.DAY).isNull() if None in days else known
 
     def replace_rows(self, old: DataFrame, new: DataFrame) -> list:
         """Move rows whose current version changed: `old` holds their previous current
         rows (possibly none), `new` their current rows. Returns the touched days."""
         day = F.to_date(F.col(self.day_of))
-        days = [r[0] for r in old.select(day).union(new.select(day)).distinct().collect()
-                if r[0] is not None]
+        days = [r[0] for r in old.select(day).union(new.select(day)).distinct().collect()]
         if not days:
             return days
         moved = old.select(*self.keys).unionByName(new.select(*self.keys)).distinct()
         kept = self.rows_of_days(days).join(moved, self.keys, "left_anti")
         out = kept.unionByName(new.select(*self.schema.fieldNames())).withColumn(self.DAY, day)
-        obs = Observation()
-        (out.where(F.col(self.DAY).isNotNull()).observe(obs, F.collect_set(self.DAY).alias("written"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.DAY).parquet(self.path))
-        written = set(obs.get.get("written") or [])
-        for d in set(days) - written:
-            self.spark.createDataFrame([], self.schema).write.mode("overwrite") \
-                .parquet(f"{self.path}/{self.DAY}={d.isoformat()}")
+        replace_partitions(out, self.path, self.DAY, days)
         return days
 
     def merge_latest(self, batch: DataFrame, order_col: str) -> list:
         """Upsert rows whose key includes their day (or whose day never changes): per key
         keep the greatest `order_col`, rewriting only the days the batch touches."""
         day = F.to_date(F.col(self.day_of))
-        days = [r[0] for r in batch.select(day).distinct().collect() if r[0] is not None]
+        days = [r[0] for r in batch.select(day).distinct().collect()]
         if not days:
             return days
         merged = latest_rows(self.rows_of_days(days).unionByName(batch.select(*self.schema.fieldNames())),
                              self.keys, order_col)
-        (merged.withColumn(self.DAY, day).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(self.DAY).parquet(self.path))
+        replace_partitions(merged.withColumn(self.DAY, day), self.path, self.DAY, days)
         return days
 
     def rows_between(self, first, last) -> DataFrame:

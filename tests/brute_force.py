@@ -1,7 +1,7 @@
 """Plain pandas versions of the daily run, written row by row, for checking the jobs.
 
-They follow the rating rules literally on small inputs: sort one run's rows by rider
-and date, walk them in order and update each rider's second row from the first.
+They state the rating rules on small inputs: how one rider's state follows from the state
+before and the day's score, applied to a dictionary of riders.
 """
 
 from __future__ import annotations
@@ -37,32 +37,32 @@ def limit(x: float) -> float:
     return 999.99 if x > 999.99 else (-999.99 if x < -999.99 else x)
 
 
-def one_run(scores: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
-    """Rows of one run (new and state rows), rated and rounded, sorted by rider and date."""
-    new = scores.copy()
-    new["weighted_score"] = new["score"]
-    new["days_counted"] = 0
-    new["rating"] = 0.0
-    rows = pd.concat([new[LAYOUT], state[LAYOUT]], ignore_index=True)
-    rows = rows.sort_values(["rider_id", "date"]).reset_index(drop=True)
-    rows = rows.astype({"weighted_score": float, "days_counted": "int64"})
-    for i in range(len(rows) - 1):
-        if rows.loc[i + 1, "rider_id"] != rows.loc[i, "rider_id"]:
-            continue
-        w, k = rows.loc[i, "weighted_score"], rows.loc[i, "days_counted"]
-        score, status = rows.loc[i + 1, "score"], rows.loc[i + 1, "attendance_status"]
-        if status in (1, 3, 5):
-            rows.loc[i + 1, "weighted_score"], rows.loc[i + 1, "days_counted"] = w, k
-        elif k >= 3:
-            rows.loc[i + 1, "weighted_score"] = w * (1 - 0.3) + score * 0.3
-            rows.loc[i + 1, "days_counted"] = k + 1
-        else:
-            rows.loc[i + 1, "weighted_score"] = (score + w * k) / (1 + k)
-            rows.loc[i + 1, "days_counted"] = k + 1
-    rows["rating"] = [rating(w) for w in rows["weighted_score"]]
-    for c in FLOATS:
-        rows[c] = [round1(float(x)) for x in rows[c]]
-    return rows
+def next_state(before: tuple[float, int] | None, score: float, status: int) -> tuple[float, int]:
+    """A rider's (weighted score, days counted) after a rated day.
+
+    Without a state the day's score starts one at 0 days. Excused days (1, 3, 5) change
+    nothing. The score moves the mean of the first three days, and later states by 30 %.
+    """
+    if before is None:
+        return score, 0
+    weighted, days = before
+    if status in (1, 3, 5):
+        return before
+    if days >= 3:
+        return weighted * (1 - 0.3) + score * 0.3, days + 1
+    return (score + weighted * days) / (1 + days), days + 1
+
+
+def one_run(scores: pd.DataFrame, state: pd.DataFrame) -> list[dict]:
+    """The row that each rider ends a run with: the rated day's, or else the carried state."""
+    riders = {r["rider_id"]: r for r in state[LAYOUT].to_dict("records")}
+    ended = dict(riders)
+    for day in scores.to_dict("records"):
+        old = riders.get(day["rider_id"])
+        known = None if old is None else (float(old["weighted_score"]), int(old["days_counted"]))
+        weighted, days = next_state(known, day["score"], day["attendance_status"])
+        ended[day["rider_id"]] = {**day, "weighted_score": weighted, "days_counted": days}
+    return [{**r, "rating": rating(r["weighted_score"])} for r in ended.values()]
 
 
 def storage_form(rows: pd.DataFrame) -> pd.DataFrame:
@@ -83,8 +83,9 @@ def replay(scores: pd.DataFrame, state: pd.DataFrame, first: dt.date, last: dt.d
         prev = day - dt.timedelta(days=1)
         st = pd.DataFrame([v for (_, d), v in stored.items() if d == prev], columns=LAYOUT)
         sc = scores[scores["date"] == day]
-        rows = one_run(sc, st)
-        latest = rows.drop_duplicates("rider_id", keep="last")
+        latest = pd.DataFrame(one_run(sc, st), columns=LAYOUT)
+        for c in FLOATS:
+            latest[c] = [round1(float(x)) for x in latest[c]]
         for r in storage_form(latest)[LAYOUT].itertuples(index=False):
             stored[(r.rider_id, r.date)] = r._asdict()
         day += dt.timedelta(days=1)
