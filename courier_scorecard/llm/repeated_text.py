@@ -155,6 +155,9 @@ def find_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column:
     start earlier: in a row with a smaller id, or before it in the same text. Null ids come
     first; rows with the same id count in the order they are read. Passages never cross texts, and
     null texts are empty.
+
+    `docs` is read three times and must deal its rows to the same partitions each time, as a
+    table read from files does; write out anything else first.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("id"),
                        F.col(text_column).cast("string").alias("text"))
