@@ -1,0 +1,48 @@
+"""Interrupted table writes, and values that earlier steps must carry unchanged."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from courier_scorecard.functions.rules import whole_minutes
+from courier_scorecard.operators.stored_ratings import cluster_rating_rank
+from courier_scorecard.sources.partitions import finish_replacements, prepare_replacement
+
+
+def test_stopped_replacement_loses_nothing(spark, scratch):
+    path = f"{scratch}/table"
+
+    def rows() -> list:
+        return sorted(tuple(r) for r in spark.read.schema("v int, day int").parquet(path).collect())
+
+    spark.createDataFrame([(1, 1), (2, 2)], "v int, day int").write.partitionBy("day").parquet(path)
+    new = spark.createDataFrame([(10, 1)], "v int, day int")
+    new.write.partitionBy("day").parquet(f"{path}/_pending/stopped")  # a write that stopped before it was complete
+    finish_replacements(spark, path)
+    assert rows() == [(1, 1), (2, 2)]
+    prepare_replacement(new, path, "day", [2])  # complete, but stopped before the exchange
+    assert rows() == [(1, 1), (2, 2)]
+    finish_replacements(spark, path)
+    finish_replacements(spark, path)
+    assert rows() == [(10, 1)]
+
+
+def test_minutes_ignore_the_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    start, end = dt.datetime(2025, 3, 9, 1, 30), dt.datetime(2025, 3, 9, 3, 25, 59)
+    df = spark.createDataFrame([(start, end), (end, start), (None, end)], "a timestamp_ntz, b timestamp_ntz")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert [r[0] for r in df.select(whole_minutes(F.col("a"), F.col("b"))).collect()] == [115, -115, None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_rows_without_a_score_are_ranked_last(spark):
+    day = dt.date(2025, 3, 1)
+    df = spark.createDataFrame([(1, 5, day, 2.0, 1.0), (2, 5, day, None, None), (3, 5, day, 1.0, 1.0)],
+                               "rider_id long, cluster_id long, date date, weighted_score double, rating double")
+    ranks = {r["rider_id"]: (r["rank_in_cluster"], r["riders_in_cluster"]) for r in cluster_rating_rank(df).collect()}
+    assert ranks == {3: (1, 3), 1: (2, 3), 2: (3, 3)}
