@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from .decontamination import find_benchmark_text
 from .language_model import score_texts
+from .line_duplicates import find_duplicate_lines
 from .mixing import mix_sources
 from .near_duplicates import near_duplicate_components
 from .near_vectors import near_vector_components
@@ -61,6 +62,16 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
                         F.concat_ws(",", written("spans")).alias("spans"))
 
 
+def line_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate class of every distinct line, and whether it is the one to keep.
+
+    `doc_id` is the first document that holds the line.
+    """
+    found = find_duplicate_lines(table(spark, folder, "documents"))
+    return found.select(F.col("least_id").alias("doc_id"), F.sha2("line", 256).alias("line_sha256"),
+                        F.octet_length("line").cast("long").alias("n_bytes"), "copies", "class_id", "kept")
+
+
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, by a model that has not seen the labels of fold 0."""
     documents = table(spark, folder, "documents")
