@@ -1,7 +1,7 @@
 """Removal of text that repeats an earlier passage, byte for byte.
 
 A passage is a string of LENGTH bytes; every later copy of one is removed. In each passage
-the 24-byte string with the smallest hash is its anchor, so all copies of a passage carry the
+the ANCHOR-byte string with the smallest hash is its anchor, so all copies of a passage carry the
 same anchor at the same place. Only anchors that occur more than once are followed up: the
 passages around them are gathered by anchor, and sorting brings equal passages together,
 the earliest first. An interval of equal passages in that order is a repeat with all its
@@ -18,11 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .storage import store
 from .text_arrays import RollingHash, text_blocks
 
 LENGTH = 100
-ANCHOR = 24
+ANCHOR = 44
 CHUNK_BYTES = 8_000_000  # gathered text that is compared at once, whole anchors at a time
 
 
@@ -156,7 +155,7 @@ def find_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column:
     first; rows with the same id count in the order they are read. Passages never cross texts, and
     null texts are empty.
 
-    `docs` is read three times and must deal its rows to the same partitions each time, as a
+    `docs` is read more than once and must deal its rows to the same partitions each time, as a
     table read from files does; write out anything else first.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("id"),
@@ -167,7 +166,8 @@ def find_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column:
     gathered = (rows.join(repeated, "row").select("row", "id", "text", "starts")
                 .mapInArrow(_gather, "anchor long, id long, row long, start int, text binary")
                 .repartition("anchor").sortWithinPartitions("anchor", "id", "row", "start"))
-    ranges = store(gathered.mapInArrow(_repeats, "row long, start long, end long")
-                   .groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("ranges")), "repeats")
+    ranges = (gathered.mapInArrow(_repeats, "row long, start long, end long")
+              .groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
+    # Both joins deal the texts out by row, so Spark shuffles them once.
     return (rows.join(ranges, "row", "left").select("id", "text", "ranges")
             .mapInArrow(_cut, "id long, n_bytes long, removed array<struct<start:long,end:long>>, kept_sha256 string"))
