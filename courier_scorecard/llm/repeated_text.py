@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from .text_arrays import RollingHash, text_blocks
 
 LENGTH = 100
-ANCHOR = 44
+ANCHOR = 24
 CHUNK_BYTES = 8_000_000  # gathered text that is compared at once, whole anchors at a time
 
 
