@@ -112,3 +112,9 @@ def test_rating_changes(spark):
     table = spark.createDataFrame(rows, STORED_RATING_SCHEMA)
     got = [tuple(r) for r in smoothing.rating_changes(table, D, dt.date(2025, 3, 31)).collect()]
     assert got == [(1, D, 2.25, 2.5, 0.2)]
+
+
+def test_days_without_stored_state_or_data_are_published(spark, small):
+    for run_date in (dt.date(2025, 3, 11), dt.date(2026, 1, 1)):
+        counts = {r["stage"]: r["rows"] for r in q.stage_counts(spark, small, run_date).collect()}
+        assert counts["previous_data"] == 0 and counts["rating_data"] == counts["rider_data"]
