@@ -20,12 +20,16 @@ def daily_score(attendance_summary: DataFrame, delivery_summary: DataFrame,
     """Score of every eligible rider-day.
 
     Orders attach only when the order summary has the same rider, day and cluster; a
-    day whose orders were summed under another cluster scores as a day without orders.
+    day whose orders were summed under another cluster scores as a day without orders,
+    unless `policy.home_orders_only` is off.
     Missing status counts as present, missing hours as 0 (and then 0 orders per hour).
     """
     orders = delivery_summary.select("rider_id", "date", "cluster_id", "ecom_orders", "bb_orders",
                                      "pharmacy_orders", "other_orders", "n_order_count",
                                      "delivery_sla")
+    keys = ["rider_id", "date", "cluster_id"]
+    if not policy.home_orders_only:
+        keys, orders = keys[:2], orders.drop("cluster_id")
     zero_l, zero_d = F.lit(0).cast("bigint"), F.lit(0.0)
     status = F.coalesce(F.col("attendance_status"), F.lit(policy.present_status))
     hours = F.coalesce(F.col("total_hours"), zero_d)
@@ -34,7 +38,7 @@ def daily_score(attendance_summary: DataFrame, delivery_summary: DataFrame,
     bonus = (F.when((status == policy.present_status) & (volume > 0), F.lit(policy.present_bonus))
              .when(status.isin(*policy.penalised_statuses), F.lit(policy.penalty))
              .otherwise(F.lit(0)))
-    rows = attendance_summary.join(orders, ["rider_id", "date", "cluster_id"], "left").select(
+    rows = attendance_summary.join(orders, keys, "left").select(
         "rider_id", "date", "cluster_id", "city",
         status.alias("attendance_status"), hours.alias("total_hours"),
         safe_ratio(volume, hours).alias("order_per_hour"),

@@ -9,6 +9,7 @@ parameters default to the span of the bundled example tables: activity from
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -252,6 +253,23 @@ def cluster_daily_ratings(spark: SparkSession, base_dir: str, first: dt.date = F
     return stored_ratings.cluster_daily_ratings(table)
 
 
+def city_daily_ratings(spark: SparkSession, base_dir: str, first: dt.date = FIRST_DAY,
+                       last: dt.date = LAST_DAY) -> DataFrame:
+    """Daily rating overview per city of the riders' profiles."""
+    table = in_range(rating_replay(spark, base_dir, first, last), first, last)
+    return stored_ratings.city_daily_ratings(table, rider_directory(spark, base_dir))
+
+
+def lost_order_rating_impact(spark: SparkSession, base_dir: str, first: dt.date = FIRST_DAY,
+                             last: dt.date = LAST_DAY) -> DataFrame:
+    """What ratings would be if orders run outside the rider's home cluster counted."""
+    counting = RatingFrames(load_sources(spark, base_dir), replace(DEFAULT_POLICY, home_orders_only=False))
+    lost = lost_order_days(spark, base_dir).where("reason = 'cluster_mismatch'")
+    return stored_ratings.lost_order_impact(
+        in_range(rating_replay(spark, base_dir, first, last), first, last),
+        in_range(replay_table(counting, first, last), first, last), in_range(lost, first, last))
+
+
 def cluster_rating_rank(spark: SparkSession, base_dir: str, first: dt.date = FIRST_DAY,
                         last: dt.date = LAST_DAY) -> DataFrame:
     """Each rider's place within their cluster and day, lowest weighted score first."""
@@ -438,6 +456,15 @@ def calibrated_rating_replay(spark: SparkSession, base_dir: str, first: dt.date
     return replay_table(frames_for(spark, base_dir, day_weights=weights), first, last)
 
 
+def calibrated_rating_changes(spark: SparkSession, base_dir: str, threshold: float = 0.1,
+                              first: dt.date = FIRST_DAY, last: dt.date = LAST_DAY) -> DataFrame:
+    """Riders whose stored rating moves by more than `threshold` when every run uses its
+    calibrated grocery weight instead of the standing one."""
+    return stored_ratings.moved_riders(
+        in_range(rating_replay(spark, base_dir, first, last), first, last),
+        in_range(calibrated_rating_replay(spark, base_dir, first, last), first, last), threshold)
+
+
 def daily_rating(spark: SparkSession, base_dir: str,
                  run_date: dt.date = FIRST_DAY + ONE_DAY) -> DataFrame:
     """The rows the daily run on `run_date` upserts (storage form), on the stored state."""

@@ -68,6 +68,13 @@ def run_days(frames: RatingFrames, store: RatingsTable, start: dt.date, last: dt
     return store
 
 
+def rebuild(frames: RatingFrames, store: RatingsTable, first: dt.date, last: dt.date) -> RatingsTable:
+    """Drop the ratings table with its data, create it empty in the same place and rate
+    [first, last] again, so every rider's state starts anew."""
+    store.drop()
+    return replay(frames, store.create(), first, last)
+
+
 def replay_table(frames: RatingFrames, first: dt.date, last: dt.date) -> DataFrame:
     """The stored table a replay over [first, last] leaves behind, from first - 1 on."""
     store = replay(frames, seeded_store(frames), first, last)

@@ -33,6 +33,7 @@ class RatingPolicy:
     excluded_cluster_words: tuple[str, ...] = ("test", "hub", "helper", "snapdeal")
     excluded_seller_word: str = "test"
     ignored_ticket_word: str = "addition"
+    home_orders_only: bool = True             # orders summed under another cluster do not count
 
     # Working hours outside [min, max] are replaced by the default of the rider's shift.
     min_hours: float = 4.0

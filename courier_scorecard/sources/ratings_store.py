@@ -13,6 +13,7 @@ and are rebuilt when the day is redone.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,20 @@ class RatingsTable:
              .partitionBy("date").parquet(self.path))
         return self
 
+    def drop(self) -> str | None:
+        """Take the table away with all its rows and its log, in one rename.
+
+        The old data is kept beside the table's place, in the folder returned, until the
+        table's owner clears it; a table created at the same path starts empty.
+        """
+        if not self.exists():
+            return None
+        aside = f"{self.path}_dropped_{uuid.uuid4().hex[:12]}"
+        fs, path = hadoop_path(self.spark, self.path)
+        if not fs.rename(path, hadoop_path(self.spark, aside)[1]):
+            raise OSError(f"could not move {self.path} to {aside}")
+        return aside
+
     def register(self, name: str) -> None:
         """Register the table in the session catalog as an external table partitioned by
         date, so it can be queried with SQL; its partitions are discovered from storage."""
