@@ -29,6 +29,7 @@ ORDERS = 16       # sorted orders of the signatures
 NEIGHBOURS = 8    # rows after a document, in each order, that become candidates
 DEPTH = 4         # values that candidates share at the start of an order, at least
 SLACK = 0.14      # candidates may seem this much less similar than the threshold
+SENT = 1_000_000  # sets with candidates, at most, whose 8-byte keys are broadcast to the texts
 
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 63, SIGNATURE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -182,7 +183,9 @@ def _links(source: DataFrame, nodes: DataFrame, width: int, percent: int) -> Dat
                .repartitionByRange("order", "code", "node").sortWithinPartitions("order", "code", "node"))
     pairs = store(_mapped(ordered, _neighbours, "a long, b long, equal long", least_equal=least_equal)
                   .groupBy("a", "b").agg(F.max("equal").alias("equal")), "pairs")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    ends = store(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "candidates")
+    # Where the keys are few enough to broadcast, texts without candidates are dropped before the shuffle.
+    ends = F.broadcast(ends) if ends.count() <= SENT else ends
     texts = store(_mapped(source, _describe, "id long, n_shingles long, node long, text string",
                           width=width, signed=False)
                   .where("node is not null").groupBy("node").agg(F.min("text").alias("text"))
