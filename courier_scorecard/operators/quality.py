@@ -91,14 +91,13 @@ def _distinct_with_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def _flag(df: DataFrame, table: str, record_id: str, day: F.Column | None,
-          recorded_at: str | None, rule: F.Column) -> DataFrame:
-    return df.select(
-        F.lit(table).alias("table_name"), F.col(record_id).alias("record_id"),
-        (day if day is not None else F.lit(None).cast("date")).alias("day"),
-        (F.col(recorded_at) if recorded_at else F.lit(None).cast("timestamp_ntz")).alias("recorded_at"),
-        rule.alias("rule"), F.col("copies").cast("bigint").alias("copies"),
-    ).where(F.col("rule").isNotNull())
+# Per checked table: its id, and expressions for the row's day and the time it was recorded.
+_RECORDS = {
+    "deliveries": ("order_id", "to_date(scheduled_time)", "updated_at"),
+    "attendance": ("rider_id", "attendance_date", "marked_at"),
+    "tickets": ("ticket_id", "to_date(date_raised)", "logged_at"),
+    "chain_slas": ("chain_id", "cast(null as date)", "cast(null as timestamp_ntz)"),
+}
 
 
 def _exists(df: DataFrame, key: str, col: str, alias: str) -> DataFrame:
@@ -106,8 +105,9 @@ def _exists(df: DataFrame, key: str, col: str, alias: str) -> DataFrame:
     return df.select(F.col(key).alias(col), F.lit(True).alias(alias)).distinct()
 
 
-def quarantine(sources: Sources) -> DataFrame:
-    """One row per distinct unusable source row with its first failing rule."""
+def quarantined_rows(sources: Sources) -> dict[str, DataFrame]:
+    """The distinct unusable rows of each checked table, whole, with their first failing
+    `rule` and the number of identical `copies`."""
     s = sources
     riders = _exists(s.riders, "rider_id", "rider_id", "_rider")
     sellers = _exists(s.sellers, "seller_id", "seller_id", "_seller")
@@ -133,12 +133,18 @@ def quarantine(sources: Sources) -> DataFrame:
               .when(F.col("_cat").isNull(), "unknown_category")
               .when(F.col("copies") > 1, "repeat"))
     c = _distinct_with_copies(s.chain_slas)
-    return _union([
-        _flag(d, "deliveries", "order_id", F.to_date("scheduled_time"), "updated_at", d_rule),
-        _flag(a, "attendance", "rider_id", F.col("attendance_date"), "marked_at", a_rule),
-        _flag(t, "tickets", "ticket_id", F.to_date("date_raised"), "logged_at", t_rule),
-        _flag(c, "chain_slas", "chain_id", None, None, F.when(F.col("copies") > 1, "repeat")),
-    ])
+    flagged = {"deliveries": (d, d_rule), "attendance": (a, a_rule), "tickets": (t, t_rule),
+               "chain_slas": (c, F.when(F.col("copies") > 1, "repeat"))}
+    return {table: rows.withColumn("rule", rule).where("rule is not null")
+            .select(*getattr(s, table).columns, "rule", F.col("copies").cast("bigint").alias("copies"))
+            for table, (rows, rule) in flagged.items()}
+
+
+def quarantine(rows: dict[str, DataFrame]) -> DataFrame:
+    """One line per quarantined row of any table: what it is, its rule and its copies."""
+    return _union([df.selectExpr(f"'{table}' as table_name", f"{_RECORDS[table][0]} as record_id",
+                                 f"{_RECORDS[table][1]} as day", f"{_RECORDS[table][2]} as recorded_at", "rule", "copies")
+                   for table, df in rows.items()])
 
 
 def usable_sources(sources: Sources) -> Sources:

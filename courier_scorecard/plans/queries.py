@@ -9,7 +9,7 @@ parameters default to the span of the bundled example tables: activity from
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import replace
+from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from ..operators.stored_ratings import in_range
 from ..policy import DEFAULT_POLICY
 from ..session import work_path
 from ..sources import ingest
-from ..sources.tables import load_sources
+from ..sources.tables import Sources, load_sources, table_path
 from . import late_rerun
 from .daily import ONE_DAY, prior_state, rate_day, run_day
 from .frames import RatingFrames
@@ -346,17 +346,24 @@ def dangling_references(spark: SparkSession, base_dir: str) -> DataFrame:
 def input_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantined source rows with their first failing rule.
 
-    The quarantine is written as its own table, and the sources the rating may use
-    (current versions of usable rows, copies taken once) are written beside it; a
-    rating over `<folder>/usable` sees only those rows.
+    Each table's quarantined rows are written whole under `<folder>/quarantine`, so they can
+    be mended and loaded again. All source tables are written under `<folder>/usable` without
+    the rows the rating cannot use; a rating over that folder sees only usable rows.
     """
-    folder = work_path(spark, "validated")
-    sources = load_sources(spark, base_dir)
-    quality.quarantine(sources).write.parquet(f"{folder}/quarantine")
+    return validate_inputs(load_sources(spark, base_dir), work_path(spark, "validated"))
+
+
+def validate_inputs(sources: Sources, folder: str) -> DataFrame:
+    """Write `<folder>/quarantine` and `<folder>/usable`, and return the quarantine's overview."""
+    spark = sources.deliveries.sparkSession
+    written = {}
+    for name, rows in quality.quarantined_rows(sources).items():
+        rows.write.parquet(table_path(f"{folder}/quarantine", name))
+        written[name] = spark.read.schema(rows.schema).parquet(table_path(f"{folder}/quarantine", name))
     usable = quality.usable_sources(sources)
-    for name in ("deliveries", "attendance", "tickets", "chain_slas"):
-        getattr(usable, name).write.parquet(f"{folder}/usable/{name}.parquet")
-    return spark.read.parquet(f"{folder}/quarantine")
+    for field in fields(usable):
+        getattr(usable, field.name).write.parquet(table_path(f"{folder}/usable", field.name))
+    return quality.quarantine(written)
 
 
 def late_rows(spark: SparkSession, base_dir: str, first: dt.date = FIRST_DAY,
