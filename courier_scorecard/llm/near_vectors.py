@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import Forest, connected_components
+from .groups import sorted_groups
 from .storage import store
 
 HASHES = 2    # axes in a bucket; one more for every 100-fold growth keeps buckets small
@@ -99,22 +100,8 @@ def _link(batches: Iterable[pa.RecordBatch], cosine: float) -> Iterator[pa.Recor
 
     Each linked pair is counted in one bucket only: the first in which it meets.
     """
-    def groups() -> Iterator[pa.Table]:
-        rest = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            table = table if rest is None else pa.concat_tables([rest, table]).combine_chunks()
-            key = np.stack([table[c].to_numpy() for c in ("table", "bucket", "low", "high")], axis=1)
-            cuts = np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1
-            for a, b in zip([0, *cuts[:-1]], cuts):
-                if b - a > 1:
-                    yield table.slice(a, b - a)
-            rest = table.slice(cuts[-1] if len(cuts) else 0)
-        if rest is not None and len(rest) > 1:
-            yield rest
-
     counts: dict[int, int] = {}
-    for group in groups():
+    for group in sorted_groups(batches, ["table", "bucket", "low", "high"]):
         group = group.combine_chunks()
         x = _matrix(group["vector"].chunk(0))
         x /= np.linalg.norm(x, axis=1)[:, None]
