@@ -3,7 +3,8 @@
 Two lines within EDITS edits of each other share one of EDITS + 1 segments of the shorter
 one, at nearly the same place. Every line is filed under its segments, with its length, and looks up
 the substrings of its own that could be such a segment of a line as long or slightly shorter.
-Lines that meet are compared by a banded bit-parallel edit distance.
+Lines that meet are compared by a banded bit-parallel edit distance, unless others already
+connect them. A segment that very many lines share is compared block against block.
 """
 
 from __future__ import annotations
@@ -16,12 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .components import connected_components
+from .components import Forest, connected_components
+from .groups import sorted_groups
 from .storage import store
 from .text_arrays import RollingHash, mix, text_blocks
 
 EDITS = 2
 SHORTEST = 24  # bytes; shorter lines are duplicates only if they are equal
+BLOCK = 1024   # segments of more lines are split over several tasks, block against block
+SENT = 1_000_000  # lines that share segments, at most, whose 8-byte keys are broadcast to the texts
 
 
 def within(a: bytes, b: bytes, edits: int) -> bool:
@@ -66,7 +70,7 @@ def _segments(length: np.ndarray, edits: int) -> list[tuple[np.ndarray, np.ndarr
 
 
 def _file(batches: Iterable[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBatch]:
-    """(key, node, probe): each line under its own segments, and under those it looks up."""
+    """(key, node, own): each line under its own segments, and under those it looks up."""
     for batch in batches:
         nodes = batch["node"].to_numpy()
         for first, data, offsets in text_blocks(batch["line"]):
@@ -81,15 +85,38 @@ def _file(batches: Iterable[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBa
                         fits = (at >= 0) & (at + size <= length)
                         text = of(begin[fits] + at[fits], begin[fits] + at[fits] + size[fits])
                         key = mix(text + ((length[fits] - shorter) * (edits + 1) + i).astype(np.uint64)).view(np.int64)
-                        for probe in (False, True) if shorter == shift == 0 else (True,):
-                            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(node[fits]), pa.array(np.full(len(key), probe))],
-                                                             ["key", "node", "probe"])
-
-
-def _confirm(batches: Iterable[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        near = [within(a.as_py().encode(), b.as_py().encode(), edits) for a, b in zip(batch["line_a"], batch["line_b"])]
-        yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(key), pa.array(node[fits]), pa.array(np.full(len(key), shorter == shift == 0))],
+                            ["key", "node", "own"])
+
+
+def _link(batches: Iterable[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBatch]:
+    """Links that connect all lines within `edits` of each other that share a segment."""
+    forest = Forest()
+
+    def links() -> pa.RecordBatch:
+        found = [(x, forest.root(x)) for x in forest.parent if forest.root(x) != x]
+        return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    for group in sorted_groups(batches, ["key", "low", "high"]):
+        lines = group["line"].cast(pa.binary()).to_pylist()
+        node, own, part = group["node"].to_pylist(), group["own"].to_numpy(), group["part"].to_numpy()
+        low, high = group["low"][0].as_py(), group["high"][0].as_py()
+        # An edit changes at most two of the counts of a line's bytes by one.
+        counts = np.stack([np.bincount(np.frombuffer(line, dtype=np.uint8) & 31, minlength=32) for line in lines])
+        others = np.flatnonzero(part == high)
+        for i in np.flatnonzero(part == low).tolist():
+            rest = others[others > i] if low == high else others
+            if not own[i]:
+                rest = rest[own[rest]]
+            rest = rest[np.abs(counts[rest] - counts[i]).sum(axis=1) <= 2 * edits]
+            for j in rest.tolist():
+                if forest.root(node[i]) != forest.root(node[j]) and within(lines[i], lines[j], edits):
+                    forest.join(node[i], node[j])
+        if len(forest.parent) > 100_000:
+            yield links()
+            forest.parent.clear()
+    yield links()
 
 
 def find_duplicate_lines(docs: DataFrame, edits: int = EDITS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -104,15 +131,25 @@ def find_duplicate_lines(docs: DataFrame, edits: int = EDITS, id_column: str = "
     lines = store(every.where("line <> ''").groupBy("line").agg(F.count("*").alias("copies"), F.min("id").alias("least_id"))
                   .withColumn("node", F.xxhash64("line")), "lines")
     long = lines.where(F.octet_length("line") >= SHORTEST).select("node", "line")
-    filed = long.mapInArrow(partial(_file, edits=edits), "key long, node long, probe boolean")
+    filed = long.mapInArrow(partial(_file, edits=edits), "key long, node long, own boolean")
     # A segment that one line alone holds or looks up joins nothing.
-    shared = filed.groupBy("key").agg(F.min("node").alias("one"), F.max("node").alias("other")).where("one <> other").select("key")
-    met = store(filed.join(shared, "key"), "segments")
-    pairs = store(met.where("not probe").select("key", F.col("node").alias("x"))
-                  .join(met.where("probe").select("key", F.col("node").alias("y")), "key").where("x <> y")
-                  .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "line-pairs")
-    both = (pairs.join(long.selectExpr("node as a", "line as line_a"), "a").join(long.selectExpr("node as b", "line as line_b"), "b"))
-    links = both.select("a", "b", "line_a", "line_b").mapInArrow(partial(_confirm, edits=edits), "a long, b long")
-    placed = (lines.join(connected_components(links), "node", "left").withColumn("class_id", F.coalesce("component", "node")))
-    first = placed.groupBy("class_id").agg(F.min_by("node", F.struct(F.col("least_id").isNull(), "least_id", "line")).alias("first"))
-    return placed.join(first, "class_id").select("line", "copies", "least_id", "class_id", (F.col("node") == F.col("first")).alias("kept"))
+    shared = filed.groupBy("key").agg(F.count("*").alias("size"), F.max("own").alias("held")).where("size > 1 and held")
+    parts = F.ceil(F.col("size") / BLOCK)
+    segments = store(filed.join(shared.select("key", parts.alias("parts")), "key"), "segments")
+    nodes = store(segments.select("node").distinct(), "candidates")
+    # Where the keys are few enough to broadcast, other lines are dropped before the shuffle.
+    texts = long.join(F.broadcast(nodes), "node", "left_semi") if nodes.count() <= SENT else long
+    met = (segments.join(texts, "node")
+           .withColumn("part", F.pmod("node", "parts"))
+           .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+           .select("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+                   "part", "node", "own", "line"))
+    keys = ["key", "low", "high"]
+    links = (met.repartition(*keys).sortWithinPartitions(*keys)
+             .mapInArrow(partial(_link, edits=edits), "a long, b long"))
+    linked = lines.join(connected_components(links), "node")
+    first = linked.groupBy("component").agg(F.min_by("node", F.struct(F.col("least_id").isNull(), "least_id", "line")).alias("first"))
+    classes = store(linked.select("node", "component").join(first, "component"), "line-classes")
+    return lines.join(classes, "node", "left").select(
+        "line", "copies", "least_id", F.coalesce("component", "node").alias("class_id"),
+        F.coalesce(F.col("node") == F.col("first"), F.lit(True)).alias("kept"))
