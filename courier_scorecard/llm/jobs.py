@@ -1,6 +1,6 @@
 """Ready-to-run jobs over a folder of training-data tables.
 
-Each takes (spark, folder) and returns one row per document or vector, with whole texts
+Each takes (spark, folder) and returns one row per document, line of a document or vector, with whole texts
 replaced by counts, digests and decisions. The folder holds `documents` (doc_id, text, lang,
 source, n_chars), `labels` (doc_id, quality, toxic), `benchmark` (item_id, text) and
 `embeddings` (vec_id, embedding) as Parquet.
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from .decontamination import find_benchmark_text
 from .language_model import score_texts
-from .line_duplicates import find_duplicate_lines
+from .line_duplicates import duplicate_lines_by_document
 from .mixing import mix_sources
 from .near_duplicates import near_duplicate_components
 from .near_vectors import near_vector_components
@@ -63,13 +63,12 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Near-duplicate class of every distinct line, and whether it is the one to keep.
+    """Near-duplicate class of every distinct line of every document, and whether it is the one to keep.
 
-    `doc_id` is the first document that holds the line.
+    `first_doc_id` is the first document that holds the line.
     """
-    found = find_duplicate_lines(table(spark, folder, "documents"))
-    return found.select(F.col("least_id").alias("doc_id"), F.sha2("line", 256).alias("line_sha256"),
-                        F.octet_length("line").cast("long").alias("n_bytes"), "copies", "class_id", "kept")
+    found = duplicate_lines_by_document(table(spark, folder, "documents"))
+    return found.withColumnsRenamed({"id": "doc_id", "least_id": "first_doc_id"})
 
 
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -119,6 +119,12 @@ def _link(batches: Iterable[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBa
     yield links()
 
 
+def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """(id, line) of every non-empty line."""
+    return docs.select(F.col(id_column).cast("long").alias("id"),
+                       F.explode(F.split(F.col(text_column).cast("string"), "\n")).alias("line")).where("line <> ''")
+
+
 def find_duplicate_lines(docs: DataFrame, edits: int = EDITS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(line, copies, least_id, class_id, kept) of every distinct non-empty line of `docs`.
 
@@ -127,8 +133,7 @@ def find_duplicate_lines(docs: DataFrame, edits: int = EDITS, id_column: str = "
     `copies` counts the line's occurrences. Lines shorter than SHORTEST bytes are only equal to
     themselves. Null texts have no lines. Null ids come last.
     """
-    every = docs.select(F.col(id_column).cast("long").alias("id"), F.explode(F.split(F.col(text_column).cast("string"), "\n")).alias("line"))
-    lines = store(every.where("line <> ''").groupBy("line").agg(F.count("*").alias("copies"), F.min("id").alias("least_id"))
+    lines = store(_lines(docs, id_column, text_column).groupBy("line").agg(F.count("*").alias("copies"), F.min("id").alias("least_id"))
                   .withColumn("node", F.xxhash64("line")), "lines")
     long = lines.where(F.octet_length("line") >= SHORTEST).select("node", "line")
     filed = long.mapInArrow(partial(_file, edits=edits), "key long, node long, own boolean")
@@ -153,3 +158,18 @@ def find_duplicate_lines(docs: DataFrame, edits: int = EDITS, id_column: str = "
     return lines.join(classes, "node", "left").select(
         "line", "copies", "least_id", F.coalesce("component", "node").alias("class_id"),
         F.coalesce(F.col("node") == F.col("first"), F.lit(True)).alias("kept"))
+
+
+def duplicate_lines_by_document(docs: DataFrame, edits: int = EDITS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(id, line_sha256, n_bytes, times, copies, least_id, class_id, kept) of every document and distinct non-empty line in it.
+
+    `times` counts the line in the document, `copies` in all documents. `kept` marks one document
+    and line of each class: the line that `find_duplicate_lines` keeps, where it occurs first. Rows
+    with the same id count as one document.
+    """
+    found = find_duplicate_lines(docs, edits, id_column, text_column).select(
+        F.xxhash64("line").alias("node"), F.sha2("line", 256).alias("line_sha256"), F.octet_length("line").cast("long").alias("n_bytes"),
+        "copies", "least_id", "class_id", F.col("kept").alias("first"))
+    held = _lines(docs, id_column, text_column).groupBy("id", F.xxhash64("line").alias("node")).agg(F.count("*").alias("times"))
+    return held.join(found, "node").select("id", "line_sha256", "n_bytes", "times", "copies", "least_id", "class_id",
+                                           (F.col("first") & F.col("id").eqNullSafe(F.col("least_id"))).alias("kept"))
