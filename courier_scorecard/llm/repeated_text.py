@@ -6,23 +6,33 @@ same anchor at the same place. Only anchors that occur more than once are follow
 passages around them are gathered by anchor, and sorting brings equal passages together,
 the earliest first. An interval of equal passages in that order is a repeat with all its
 occurrences.
+
+A very common anchor would bring the text of a large part of all documents together. Its
+passages are first compared among PART_ROWS rows at a time; the first occurrences that remain are
+then compared by passage, so that no task gathers the text of all documents that hold one.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .text_arrays import RollingHash, text_blocks
+from .text_arrays import RollingHash, mix, text_blocks
 
 LENGTH = 100
 ANCHOR = 24
 CHUNK_BYTES = 8_000_000  # gathered text that is compared at once, whole anchors at a time
+SAMPLE = 0.05     # of the rows, to find very common anchors; the result does not depend on which are found
+COMMON = 100      # occurrences in the sample that make an anchor very common
+PART_ROWS = 1024  # rows whose text around a very common anchor is compared at once
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -50,18 +60,20 @@ def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return row[first], start[first], start[last], hashes[anchor[first]].view(np.int64)
 
 
-def _list_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_anchors(batches: Iterable[pa.RecordBatch], common: Broadcast | None = None) -> Iterator[pa.RecordBatch]:
+    """Each run's anchor; `apart` is the row for very common anchors, which need no counting, and else null."""
     for batch in batches:
         rows = batch["row"].to_numpy()
         for first, data, offsets in text_blocks(batch["text"]):
             row, start, _, anchor = _anchors(data, offsets)
+            counted = ~np.isin(anchor, common.value) if common else np.ones(len(anchor), dtype=bool)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor), pa.array(rows[first + row]), pa.array((start - offsets[row]).astype(np.int32))],
-                ["anchor", "row", "start"])
+                [pa.array(anchor), pa.array(rows[first + row]), pa.array((start - offsets[row]).astype(np.int32)),
+                 pa.array(rows[first + row], mask=counted)], ["anchor", "row", "start", "apart"])
 
 
-def _gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of all passages around each repeated anchor."""
+def _gather(batches: Iterable[pa.RecordBatch], common: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The text of all passages around each repeated anchor; `part` is 0 unless the anchor is very common."""
     for batch in batches:
         rows, ids, wanted = batch["row"].to_numpy(), batch["id"], batch["starts"]
         for first, data, offsets in text_blocks(batch["text"]):
@@ -74,31 +86,40 @@ def _gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             taken = np.arange(ends[-1] if len(ends) else 0) + np.repeat(start[keep] - ends + size, size)
             text = pa.Array.from_buffers(pa.binary(), len(keep), [
                 None, pa.py_buffer(np.concatenate([[0], ends]).astype(np.int32)), pa.py_buffer(data[taken])])
+            part = np.where(np.isin(anchor[keep], common.value), rows[first + row[keep]] // PART_ROWS + 1, 0)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor[keep]), ids.take(pa.array(first + row[keep])), pa.array(rows[first + row[keep]]),
-                 pa.array((start - offsets[row])[keep].astype(np.int32)), text], ["anchor", "id", "row", "start", "text"])
+                [pa.array(anchor[keep]), pa.array(part), ids.take(pa.array(first + row[keep])), pa.array(rows[first + row[keep]]),
+                 pa.array((start - offsets[row])[keep].astype(np.int32)), text], ["anchor", "part", "id", "row", "start", "text"])
+
 
+def _repeats(batches: Iterable[pa.RecordBatch], firsts: bool = False) -> Iterator[pa.RecordBatch]:
+    """Text that an earlier passage holds too; rows come by anchor and part, then earliest first.
 
-def _repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(row, start, end) of text that an earlier passage holds too; rows come by anchor, then earliest first."""
+    With `firsts`, the first occurrences in each part of the very common anchors instead.
+    """
     held: list[pa.RecordBatch] = []
     size = 0
     for batch in batches:
+        if firsts:
+            batch = batch.filter(pc.greater(batch["part"], 0))
+            if not len(batch):
+                continue
         held.append(batch)
         size += batch["text"].nbytes
         if size >= CHUNK_BYTES:
             table = pa.Table.from_batches(held).combine_chunks()
-            anchor = table["anchor"].to_numpy()
-            cut = int(np.searchsorted(anchor, anchor[-1]))
+            anchor, part = table["anchor"].to_numpy(), table["part"].to_numpy()
+            others = np.flatnonzero((anchor != anchor[-1]) | (part != part[-1]))
+            cut = int(others[-1]) + 1 if len(others) else 0
             if cut:
-                yield _compare(table.slice(0, cut))
+                yield _compare(table.slice(0, cut), firsts)
             held = table.slice(cut).to_batches()
             size = sum(b["text"].nbytes for b in held) if cut else 0
     if held:
-        yield _compare(pa.Table.from_batches(held))
+        yield _compare(pa.Table.from_batches(held), firsts)
 
 
-def _compare(table: pa.Table) -> pa.RecordBatch:
+def _compare(table: pa.Table, firsts: bool) -> pa.RecordBatch:
     texts = table["text"].combine_chunks().cast(pa.large_binary())
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.chunk(0)
@@ -110,18 +131,28 @@ def _compare(table: pa.Table) -> pa.RecordBatch:
     place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
     start = offsets[owner] + place
     passages = RollingHash(data).of(start, start + LENGTH)
-    order = np.argsort(passages, kind="stable")
+    part = table["part"].to_numpy()
+    in_part = passages + mix(part.astype(np.uint64))[owner]
+    order = np.argsort(in_part, kind="stable")
     again = np.zeros(len(order), dtype=bool)
-    again[order[1:]] = passages[order[1:]] == passages[order[:-1]]
+    again[order[1:]] = in_part[order[1:]] == in_part[order[:-1]]
+    if firsts:
+        once = np.flatnonzero(~again)
+        return _ranges(table, owner[once], place[once], place[once], passages[once])
     later = np.flatnonzero(again)
     new = np.ones(len(later), dtype=bool)
     new[1:] = (later[1:] != later[:-1] + 1) | (owner[later[1:]] != owner[later[:-1]])
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(later))[:len(first)] - 1
-    origin = table["start"].to_numpy()[owner[later[first]]].astype(np.int64)
+    return _ranges(table, owner[later[first]], place[later[first]], place[later[last]], passages[later[first]])
+
+
+def _ranges(table: pa.Table, at: np.ndarray, first: np.ndarray, last: np.ndarray, passage: np.ndarray) -> pa.RecordBatch:
+    """Passages `first` to `last` of the table's rows `at`, as byte ranges of their texts, and the hash of the first."""
+    origin = table["start"].to_numpy()[at].astype(np.int64)
     return pa.RecordBatch.from_arrays(
-        [pa.array(table["row"].to_numpy()[owner[later[first]]]), pa.array(origin + place[later[first]]),
-         pa.array(origin + place[later[last]] + LENGTH)], ["row", "start", "end"])
+        [table["id"].combine_chunks().take(pa.array(at)), pa.array(table["row"].to_numpy()[at]), pa.array(origin + first),
+         pa.array(origin + last + LENGTH), pa.array(passage.view(np.int64))], ["id", "row", "start", "end", "passage"])
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,14 +191,23 @@ def find_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column:
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("id"),
                        F.col(text_column).cast("string").alias("text"))
-    anchors = rows.select("row", "text").mapInArrow(_list_anchors, "anchor long, row long, start int")
-    repeated = (anchors.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
+    listed = "anchor long, row long, start int, apart long"
+    common = (rows.select("row", "text").sample(SAMPLE, seed=1).mapInArrow(_list_anchors, listed)
+              .groupBy("anchor").count().where(F.col("count") >= COMMON).select("anchor").toArrow())
+    sent = docs.sparkSession.sparkContext.broadcast(np.sort(common["anchor"].to_numpy()))
+    anchors = rows.select("row", "text").mapInArrow(partial(_list_anchors, common=sent), listed)
+    repeated = (anchors.withColumn("n", F.count("*").over(Window.partitionBy("anchor", "apart"))).where("n > 1 or apart is not null")
                 .groupBy("row").agg(F.collect_list("start").alias("starts")))
     gathered = (rows.join(repeated, "row").select("row", "id", "text", "starts")
-                .mapInArrow(_gather, "anchor long, id long, row long, start int, text binary")
-                .repartition("anchor").sortWithinPartitions("anchor", "id", "row", "start"))
-    ranges = (gathered.mapInArrow(_repeats, "row long, start long, end long")
-              .groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
+                .mapInArrow(partial(_gather, common=sent), "anchor long, part long, id long, row long, start int, text binary")
+                .repartition("anchor", "part").sortWithinPartitions("anchor", "part", "id", "row", "start"))
+    schema = "id long, row long, start long, end long, passage long"
+    found = gathered.mapInArrow(_repeats, schema).select("row", "start", "end")
+    if len(common):  # of the first occurrences in the parts, only the earliest stays
+        firsts = gathered.mapInArrow(partial(_repeats, firsts=True), schema)
+        place = F.row_number().over(Window.partitionBy("passage").orderBy("id", "row", "start"))
+        found = found.union(firsts.withColumn("place", place).where("place > 1").select("row", "start", "end"))
+    ranges = found.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     # Both joins deal the texts out by row, so Spark shuffles them once.
     return (rows.join(ranges, "row", "left").select("id", "text", "ranges")
             .mapInArrow(_cut, "id long, n_bytes long, removed array<struct<start:long,end:long>>, kept_sha256 string"))
