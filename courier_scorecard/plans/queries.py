@@ -366,9 +366,9 @@ def validate_inputs(sources: Sources, folder: str) -> DataFrame:
     return quality.quarantine(written)
 
 
-def late_rows(spark: SparkSession, base_dir: str, first: dt.date = FIRST_DAY,
-              last: dt.date = LAST_DAY) -> DataFrame:
-    """Source rows recorded after the daily run of their day, per table, day and rider."""
+def late_rows(spark: SparkSession, base_dir: str, first: dt.date | None = None,
+              last: dt.date | None = None) -> DataFrame:
+    """Source rows recorded after the daily run of their day, per table, day and rider; of all days unless limited."""
     return quality.late_rows(load_sources(spark, base_dir), first, last)
 
 

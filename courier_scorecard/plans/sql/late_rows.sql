@@ -11,5 +11,5 @@ late AS (
   SELECT 'tickets', CAST(date_raised AS DATE), rider_id, logged_at FROM t
   WHERE logged_at >= CAST(CAST(date_raised AS DATE) + 1 AS TIMESTAMP))
 SELECT table_name, date, rider_id, count(*) AS late_rows, min(rec) AS first_recorded
-FROM late WHERE date BETWEEN DATE '2025-03-01' AND DATE '2025-04-30'
+FROM late
 GROUP BY 1, 2, 3

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
+
+from pyspark.sql import functions as F
 
 from courier_scorecard.plans import queries as q
 from courier_scorecard.schemas import SOURCE_SCHEMAS
@@ -35,3 +38,11 @@ def test_unusable_orders_are_kept_whole(spark, small, tmp_path):
 def test_a_rating_runs_over_the_usable_rows(spark, small, tmp_path):
     q.validate_inputs(load_sources(spark, small), str(tmp_path))
     assert q.latest_rating(spark, f"{tmp_path}/usable").count() > 0
+
+
+def test_late_rows_of_every_day_are_listed(spark, small, monkeypatch):
+    sources = q.load_sources(spark, small)
+    want = q.late_rows(spark, small).where("table_name = 'deliveries'").count()
+    moved = sources.deliveries.withColumns({c: F.expr(f"{c} + interval 365 days") for c in ("scheduled_time", "updated_at")})
+    monkeypatch.setattr(q, "load_sources", lambda *_: replace(sources, deliveries=moved))
+    assert want > 0 and q.late_rows(spark, small).where("table_name = 'deliveries'").count() == want
