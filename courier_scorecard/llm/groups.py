@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 
 
-def sorted_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """The runs of two or more rows with equal integer `keys`, each as one table.
+def sorted_groups(batches: Iterable[pa.RecordBatch], keys: list[str], least: int = 2) -> Iterator[pa.Table]:
+    """The runs of `least` or more rows with equal integer `keys`, each as one table.
 
     Only one batch and the group that it begins in are held at a time.
     """
@@ -20,8 +20,8 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterato
         key = np.stack([table[c].to_numpy() for c in keys], axis=1)
         cuts = np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1
         for a, b in zip([0, *cuts[:-1]], cuts):
-            if b - a > 1:
+            if b - a >= least:
                 yield table.slice(a, b - a)
         rest = table.slice(cuts[-1] if len(cuts) else 0)
-    if rest is not None and len(rest) > 1:
+    if rest is not None and len(rest) >= least:
         yield rest

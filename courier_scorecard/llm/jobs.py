@@ -8,18 +8,24 @@ source, n_chars), `labels` (doc_id, quality, toxic), `benchmark` (item_id, text)
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .decontamination import find_benchmark_text
 from .language_model import score_texts
 from .line_duplicates import duplicate_lines_by_document
+from .manifest import folded_root, merkle_witnesses, row_digest, witness_digest
 from .mixing import mix_sources
 from .near_duplicates import near_duplicate_components
 from .near_vectors import near_vector_components
+from .nearest_vectors import nearest_vectors
 from .personal_data import KINDS, find_personal_data
 from .repeated_text import find_repeated_text
 from .sharding import shard_documents
+from .token_alignment import TokenAlignment
 from .toxicity import fit_toxicity
 
 SHARDS = 8
@@ -115,3 +121,35 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of every document, and its shard if there were one more."""
     return shard_documents(table(spark, folder, "documents"), SHARDS)
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every vector whose id is divisible by 20."""
+    vectors = table(spark, folder, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0")).withColumnRenamed("id", "vec_id")
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle root of all documents, and a check of every document against it.
+
+    To show that the check works, the text of every fifth document (by its id's hash) is lower-cased first.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    altered = row_digest([*map(F.col, fields), F.translate("text", capitals, capitals.lower())])
+    leaves = table(spark, folder, "documents").select(
+        "doc_id", "source", row_digest([*map(F.col, fields), F.col("text")]).alias("leaf"), F.when(fold() == 0, altered).alias("altered"))
+    found = merkle_witnesses(leaves).withColumn("folded_root", folded_root(F.coalesce("row.altered", "row.leaf"), F.col("witness")))
+    return found.select("row.doc_id", "row.leaf", "subroot", "root", witness_digest(F.col("witness")).alias("proof_sha256"),
+                        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two public vocabularies align in every document.
+
+    `tokenizers` is the folder of their files, by default the one that TOKENIZER_DIR names.
+    """
+    files = Path(tokenizers or os.environ["TOKENIZER_DIR"])
+    ranks, model = (files / name for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
+    found = TokenAlignment(table(spark, folder, "documents"), ranks.read_bytes(), model.read_bytes())
+    return found.documents.withColumnRenamed("id", "doc_id")
