@@ -20,11 +20,11 @@ def latest_rows(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame
     Rows equal in the key and `order_col` must be identical copies, so no tie is left.
     """
     cols = df.columns
-    others = [c for c in cols if c not in keys]
-    # Keys come out as grouping columns, so filters on them still reach the scan.
+    # Keys come out as grouping columns, so filters on them still reach the scan. One aggregate
+    # per column keeps numbers and times in hash aggregation, where a struct would need a sort.
     return (df.groupBy(*keys)
-            .agg(F.max_by(F.struct(*others), F.col(order_col)).alias("_row"))
-            .select(*(F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in cols)))
+            .agg(*(F.max_by(c, order_col).alias(c) for c in cols if c not in keys))
+            .select(*cols))
 
 
 def current_deliveries(deliveries: DataFrame) -> DataFrame:

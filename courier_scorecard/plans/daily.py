@@ -49,7 +49,7 @@ def rate_day(day_scores: DataFrame, state_rows: DataFrame,
 
 def run_day(store: RatingsTable, day_scores: DataFrame, day: dt.date,
             policy: RatingPolicy = DEFAULT_POLICY, keep: bool = False) -> DayResult:
-    """Rate `day`, write its rows into `store` and record the day as completed.
+    """Rate `day`, write its rows into `store` as a completed day.
 
     `day_scores` are the daily scores of `day`. With `keep`, the paired rows are
     checkpointed before the write so results can be read from exactly what was
@@ -60,5 +60,4 @@ def run_day(store: RatingsTable, day_scores: DataFrame, day: dt.date,
     if keep:
         paired = materialize(paired)
     store.write_run(smoothing.stored_rows(paired), day)
-    store.record_completed(day)
     return DayResult(day, paired)

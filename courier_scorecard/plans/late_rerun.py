@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators import quality
@@ -29,15 +29,15 @@ KEY = ["rider_id", "date"]
 def earliest_touched_day(frames: RatingFrames, first: dt.date, last: dt.date) -> dt.date | None:
     """The first day in [first, last] whose inputs changed after its run.
 
-    That is the first day with a late row, or an earlier day that an order left when a
-    later version moved it to another day: such a move is late for neither day, yet the
-    run of the day it left saw the order. Only one value reaches the driver.
+    That is the first day with a late row, or an earlier day that an order left because its
+    next version has another day: such a move can be late for neither day, yet the run of the
+    day it left may have seen the order. Only one value reaches the driver.
     """
     late = quality.late_rows(frames.sources, first, last).agg(F.min("date").alias("d"))
     day = F.to_date("scheduled_time")
-    moved = (frames.sources.deliveries.groupBy("order_id")
-             .agg(F.min(day).alias("d"), F.countDistinct(day).alias("_days"))
-             .where((F.col("_days") > 1) & F.col("d").between(F.lit(first), F.lit(last)))
+    following = F.lead("d").over(Window.partitionBy("order_id").orderBy("updated_at"))
+    moved = (frames.sources.deliveries.select("order_id", "updated_at", day.alias("d")).withColumn("_next", following)
+             .where((F.col("_next") != F.col("d")) & F.col("d").between(F.lit(first), F.lit(last)))
              .agg(F.min("d").alias("d")))
     row = late.unionByName(moved).agg(F.min("d")).first()
     return row[0] if row else None

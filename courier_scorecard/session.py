@@ -41,19 +41,37 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
+_SIZE_CHECKS: dict[tuple, bool] = {}
+_CHECKED_FILES = 100
+
+
+def _files(df: DataFrame) -> tuple | None:
+    """The files `df` is read from with their sizes and times; None if they are too many to look at."""
+    names = df.inputFiles()
+    if len(names) > _CHECKED_FILES:
+        return None
+    sc = df.sparkSession.sparkContext
+    found = []
+    for name in names:
+        path = sc._jvm.org.apache.hadoop.fs.Path(sc._jvm.java.net.URI(name))
+        status = path.getFileSystem(sc._jsc.hadoopConfiguration()).getFileStatus(path)
+        found.append((name, status.getLen(), status.getModificationTime()))
+    return tuple(sorted(found))
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast `df` only when it is proven to hold at most `max_rows` rows.
 
-    The check reads at most max_rows + 1 rows, once per distinct plan in a session.
+    The check reads at most max_rows + 1 rows. It is done again whenever the files behind
+    the frame have changed.
     Beyond the bound the frame is returned unhinted, so Spark plans a shuffle join
     (and adaptive execution may still broadcast it once it has measured the real size).
     """
-    key = (df.semanticHash(), max_rows)
-    small = _SIZE_CHECKS.get(key)
+    files = _files(df)
+    key = (df.semanticHash(), max_rows, files)
+    small = _SIZE_CHECKS.get(key) if files else None
     if small is None:
         small = df.limit(max_rows + 1).count() <= max_rows
-        _SIZE_CHECKS[key] = small
+        if files:
+            _SIZE_CHECKS[key] = small
     return F.broadcast(df) if small else df

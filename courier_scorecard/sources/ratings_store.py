@@ -1,13 +1,9 @@
 """The stored ratings table: Parquet partitioned by date, keyed by (rider_id, date).
 
 A daily run reads one partition (the state day) and rewrites at most two (the state
-day, for riders it carries, and the rated day). A write replaces exactly the touched
-partitions in one commit and leaves every other date alone.
-
-Each completed run appends its rated day to a small log beside the data
-(`_completed_days`, ignored by Parquet partition discovery). Readers only see dates up
-to the last completed day, so the rows of a run that stopped half-way stay invisible
-and are rebuilt when the day is redone.
+day, for riders it carries, and the rated day). Its rows and the note that the day is
+completed become visible together, as one new version of the table: readers see a run
+whole or not at all, and a run that stopped half-way is simply done again.
 """
 
 from __future__ import annotations
@@ -19,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import RATING_COLUMNS, STORED_RATING_SCHEMA
-from .partitions import finish_replacements, hadoop_path, path_exists, replace_partitions
+from .files import hadoop_path
+from .versioned import VersionedTable
 
 KEY = ["rider_id", "date"]
-_LOG = "_completed_days"
+_COMPLETED = "completed_days"
 
 
 class RatingsTable:
@@ -31,22 +28,23 @@ class RatingsTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        finish_replacements(spark, self.path)
+        self.table = VersionedTable(spark, self.path, STORED_RATING_SCHEMA, "date")
 
     # -- lifecycle ------------------------------------------------------------------
     def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+        return self.table.exists()
 
     def create(self, seed: DataFrame | None = None) -> "RatingsTable":
         """Create the table when absent, optionally seeded with stored rows."""
         if not self.exists():
-            rows = seed if seed is not None else self.spark.createDataFrame([], STORED_RATING_SCHEMA)
-            (rows.select(*RATING_COLUMNS).write.mode("errorifexists")
-             .partitionBy("date").parquet(self.path))
+            if seed is None:
+                self.table.note()
+            else:
+                self.table.replace(seed.select(*RATING_COLUMNS))
         return self
 
     def drop(self) -> str | None:
-        """Take the table away with all its rows and its log, in one rename.
+        """Take the table away with all its rows and versions, in one rename.
 
         The old data is kept beside the table's place, in the folder returned, until the
         table's owner clears it; a table created at the same path starts empty.
@@ -60,12 +58,15 @@ class RatingsTable:
         return aside
 
     def register(self, name: str) -> None:
-        """Register the table in the session catalog as an external table partitioned by
-        date, so it can be queried with SQL; its partitions are discovered from storage."""
+        """Register the table's present version in the session catalog as an external table
+        partitioned by date, so it can be queried with SQL. Register again after further runs."""
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STORED_RATING_SCHEMA.fields)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
-                       f"PARTITIONED BY (`date`) LOCATION '{self.path}'")
-        self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        self.unregister(name)
+        self.spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (`date`) LOCATION '{self.path}/data'")
+        parts = " ".join(f"PARTITION (`date`='{part.removeprefix('date=')}') LOCATION '{self.path}/data/_commit={folder}/{part}'"
+                         for part, folders in self.table.version().parts.items() for folder, _ in folders)
+        if parts:
+            self.spark.sql(f"ALTER TABLE {name} ADD {parts}")
 
     def unregister(self, name: str) -> None:
         """Remove the catalog entry; the table is external, so its data stays in place."""
@@ -73,37 +74,20 @@ class RatingsTable:
 
     # -- reads ----------------------------------------------------------------------
     def completed_days(self) -> list[dt.date]:
-        """Rated days whose run finished, oldest first (one marker file per day)."""
-        fs, log = hadoop_path(self.spark, f"{self.path}/{_LOG}")
-        if not fs.exists(log):
-            return []
-        names = [st.getPath().getName() for st in fs.listStatus(log)]
-        return sorted(dt.date.fromisoformat(n) for n in names if not n.startswith((".", "_")))
+        """Rated days whose run finished, oldest first."""
+        return [dt.date.fromisoformat(d) for d in self.table.version().notes.get(_COMPLETED, [])]
 
     def last_completed_day(self) -> dt.date | None:
         days = self.completed_days()
         return days[-1] if days else None
 
-    def visible(self, day: dt.date) -> bool:
-        last = self.last_completed_day()
-        return last is None or day <= last
-
     def read(self) -> DataFrame:
-        """All visible rows in storage form, in layout order."""
-        df = self.spark.read.schema(STORED_RATING_SCHEMA).parquet(self.path).select(*RATING_COLUMNS)
-        last = self.last_completed_day()
-        return df if last is None else df.where(F.col("date") <= F.lit(last))
-
-    def partition_path(self, day: dt.date) -> str:
-        return f"{self.path}/date={day.isoformat()}"
+        """All rows in storage form, in layout order."""
+        return self.table.read()
 
     def read_day(self, day: dt.date) -> DataFrame:
-        """Stored rows of one day, reading only that day's folder (no table listing)."""
-        part = self.partition_path(day)
-        if not self.visible(day) or not path_exists(self.spark, part):
-            return self.spark.createDataFrame([], STORED_RATING_SCHEMA)
-        return (self.spark.read.schema(STORED_RATING_SCHEMA).option("basePath", self.path)
-                .parquet(part).select(*RATING_COLUMNS))
+        """Stored rows of one day, reading only that day's folder."""
+        return self.table.read([day])
 
     # -- writes ---------------------------------------------------------------------
     def replace_days(self, rows: DataFrame, days: list[dt.date]) -> None:
@@ -112,40 +96,30 @@ class RatingsTable:
         `rows` may be computed from the partitions they replace. A listed date without
         rows keeps no rows either.
         """
-        replace_partitions(rows.select(*RATING_COLUMNS), self.path, "date", days)
+        self.table.replace(rows.select(*RATING_COLUMNS), days)
 
     def write_run(self, rows: DataFrame, day: dt.date) -> None:
-        """Write what the run for rated day `day` produced: the complete rows of the state
-        day D - 1 and the new rows of D, in one commit.
+        """Write what the run for rated day `day` produced and record the day as completed:
+        the complete rows of the state day D - 1 and the new rows of D, in one commit.
 
-        Rows of D that a stopped run left behind (D not yet recorded as completed) are
-        discarded first; when D was completed before (a rerun), its stored rows of
-        riders the run did not rate again are kept, as an upsert keeps them.
+        When D has rows already (a rerun), those of riders the run did not rate again
+        are kept, as an upsert keeps them.
         """
-        part = self.partition_path(day)
-        if path_exists(self.spark, part) and self.visible(day):
-            old = self.read_day(day).join(rows.where(F.col("date") == F.lit(day)).select(*KEY),
-                                          KEY, "left_anti")
+        version = self.table.version()
+        if self.table.part(day) in version.parts:
+            old = self.table.read([day], version).join(rows.where(F.col("date") == F.lit(day)).select(*KEY), KEY, "left_anti")
             rows = rows.select(*RATING_COLUMNS).unionByName(old)
-        self.replace_days(rows, [day])
+        done = sorted({*version.notes.get(_COMPLETED, []), day.isoformat()})
+        self.table.replace(rows.select(*RATING_COLUMNS), [day], **{_COMPLETED: done})
 
     def upsert(self, rows: DataFrame, days: list[dt.date]) -> None:
         """Replace stored rows with the same (rider_id, date) and add the rest.
 
         `days` lists every date the rows carry; each of those partitions is rebuilt
-        from its visible rows and the new rows and replaced in one commit.
+        from its rows and the new rows and replaced in one commit.
         """
         if not days:
             return
-        existing = None
-        for d in days:
-            part = self.read_day(d)
-            existing = part if existing is None else existing.unionByName(part)
         new = rows.select(*RATING_COLUMNS)
-        merged = existing.join(new.select(*KEY), KEY, "left_anti").unionByName(new)
-        self.replace_days(merged, days)
-
-    def record_completed(self, day: dt.date) -> None:
-        """Mark a rated day as written; called only after its write job committed."""
-        fs, marker = hadoop_path(self.spark, f"{self.path}/{_LOG}/{day.isoformat()}")
-        fs.create(marker, True).close()
+        kept = self.table.read(days).join(new.select(*KEY), KEY, "left_anti")
+        self.replace_days(kept.unionByName(new), days)

@@ -1,26 +1,25 @@
-"""Keyed merges of streamed rows into tables in cluster storage.
+"""Keyed tables that newly recorded rows are merged into.
 
-A current-state table (one row per key) is partitioned into hash buckets of its key.
-Each micro-batch rewrites only the buckets its keys fall in: it reads those buckets,
-adds the batch, keeps the latest row per key and replaces the buckets in one commit. Keeping the greatest version is idempotent and order-free, so a
-batch replayed after a failure, late rows and repeated rows all leave the same table.
+A table holds changes: each batch adds only its own rows, and readers take the latest row per
+key. Keeping the greatest version makes this independent of the order of arrival, so a batch
+repeated after a failure, late rows and repeated rows all leave the same table. Changes are
+merged for good once a partition consists of many of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import datetime as dt
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.versions import latest_rows
-from ..sources.partitions import finish_replacements, path_exists, replace_partitions
+from ..sources.versioned import VersionedTable
 
-BUCKET = "_bucket"
-# Buckets of a current-state table: choose about one per 0.5-1 GB of table, so a
-# micro-batch rewrites few, moderately sized buckets.
-DEFAULT_BUCKETS = 64
+# Buckets of a keyed table, the units in which its changes are merged: about one per 0.5-1 GB.
+DEFAULT_BUCKETS = 16
 
 
 def table_glob(base_dir: str, name: str) -> str:
@@ -31,136 +30,106 @@ def table_glob(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{{{name}.parquet}}"
 
 
-def bucket_of(keys: Sequence[str], buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+def run_to_end(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Run a stream until every available row was processed, then stop.
+
+    Progress lives in `checkpoint`, so calling this again later continues from where
+    the previous run stopped.
+    """
+    query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
 class KeyedTable:
-    """A table at `path` holding one row per key, bucketed by the key's hash."""
+    """A table at `path` with one row per key: the one with the greatest `version`.
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 keys: Sequence[str], buckets: int = DEFAULT_BUCKETS):
-        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
-        self.keys, self.buckets = list(keys), buckets
-        self._full = T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
-        if not path_exists(spark, self.path):
-            spark.createDataFrame([], self._full).write.partitionBy(BUCKET).parquet(self.path)
-        finish_replacements(spark, self.path)
+    Without a version column, later changes replace earlier ones, and keys can be removed.
+    """
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self._full).parquet(self.path).select(*self.schema.fieldNames())
+    BUCKET, CHANGE, GONE = "_bucket", "_change", "_gone"
 
-    def _buckets_of(self, rows: DataFrame) -> list[int]:
-        # At most `buckets` values reach the driver.
-        return [r[0] for r in rows.select(bucket_of(self.keys, self.buckets)).distinct().collect()]
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
+                 version: str | None = None, buckets: int = DEFAULT_BUCKETS):
+        self.spark, self.schema, self.keys, self.buckets = spark, schema, list(keys), buckets
+        self.order = version or self.CHANGE
+        extra = [] if version else [T.StructField(self.CHANGE, T.LongType()), T.StructField(self.GONE, T.BooleanType())]
+        full = T.StructType([*schema.fields, *extra, T.StructField(self.BUCKET, T.IntegerType())])
+        self.table = VersionedTable(spark, path, full, self.BUCKET)
 
-    def rows_in_buckets(self, touched: list[int]) -> DataFrame:
-        return (self.spark.read.schema(self._full).parquet(self.path)
-                .where(F.col(BUCKET).isin(*touched)).select(*self.schema.fieldNames()))
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
 
-    def replace(self, rows: DataFrame, touched: list[int]) -> None:
-        """Make `rows` the content of the touched buckets, in one write job."""
-        out = rows.select(*self.schema.fieldNames()).withColumn(BUCKET, bucket_of(self.keys, self.buckets))
-        # One file per bucket, whatever the number of tasks.
-        replace_partitions(out.repartition(BUCKET), self.path, BUCKET, touched)
-
-    def merge_latest(self, batch: DataFrame, order_col: str) -> list[int]:
-        """Upsert: per key keep the row with the greatest `order_col`. Returns the
-        touched buckets."""
-        touched = self._buckets_of(batch)
-        if not touched:
-            return touched
-        current = self.rows_in_buckets(touched)
-        merged = latest_rows(current.unionByName(batch.select(*self.schema.fieldNames())),
-                             self.keys, order_col)
-        self.replace(merged, touched)
-        return touched
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return latest_rows(rows, self.keys, self.order)
 
-    def replace_keys(self, rows: DataFrame, removed_keys: DataFrame | None = None) -> None:
-        """Upsert whole rows by key; keys in `removed_keys` (key columns only) are deleted."""
-        keys_df = rows.select(*self.keys)
-        if removed_keys is not None:
-            keys_df = keys_df.unionByName(removed_keys.select(*self.keys))
-        touched = self._buckets_of(keys_df)
-        if not touched:
-            return
-        kept = self.rows_in_buckets(touched).join(keys_df.distinct(), self.keys, "left_anti")
-        self.replace(kept.unionByName(rows.select(*self.schema.fieldNames())), touched)
+    def _present(self, rows: DataFrame) -> DataFrame:
+        rows = self._merged(rows)
+        rows = rows.where(~F.col(self.GONE)) if self.order == self.CHANGE else rows
+        return rows.select(*self.schema.fieldNames())
 
+    def read(self) -> DataFrame:
+        return self._present(self.table.read())
 
-def once(df: DataFrame, path: str) -> DataFrame:
-    """`df` as it was when first asked for at `path`; a repeated micro-batch gets the same rows."""
-    if not path_exists(df.sparkSession, f"{path}/_SUCCESS"):
-        df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The rows of `keys` (key columns, any number of times), from the buckets they fall in."""
+        # At most `buckets` values reach the driver.
+        touched = [r[0] for r in keys.select(self._bucket()).distinct().collect()]
+        return self._present(self.table.read(touched).join(keys.select(*self.keys), self.keys, "left_semi"))
 
+    def _add(self, rows: DataFrame) -> None:
+        # One file per bucket, whatever the number of tasks.
+        self.table.add(rows.withColumn(self.BUCKET, self._bucket()).repartition(self.BUCKET))
+        self.table.compact(self._merged)
 
-def run_to_end(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
-               output_mode: str = "append") -> None:
-    """Run a stream until every available row was processed, then stop.
+    def merge_latest(self, batch: DataFrame) -> None:
+        """Add versions of rows; per key the greatest one counts."""
+        self._add(self._merged(batch.select(*self.schema.fieldNames())))
 
-    Progress lives in `checkpoint`, so calling this again later continues from where
-    the previous run stopped.
-    """
-    query = (stream.writeStream.foreachBatch(process).outputMode(output_mode)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    def replace_keys(self, rows: DataFrame, removed_keys: DataFrame | None = None) -> None:
+        """Upsert whole rows by key; keys in `removed_keys` (key columns only) are deleted."""
+        rows = rows.select(*self.schema.fieldNames()).withColumn(self.GONE, F.lit(False))
+        if removed_keys is not None:
+            gone = removed_keys.select(*self.keys).withColumn(self.GONE, F.lit(True))
+            rows = rows.unionByName(gone, allowMissingColumns=True)
+        self._add(rows.withColumn(self.CHANGE, F.lit(self.table.version().number + 1).cast("long")))
 
 
 class DayTable:
-    """Current rows partitioned by the day a timestamp column falls on.
+    """Rows with the greatest `version` per key, partitioned by the day that `day_of` falls on.
 
-    It holds the same current rows as a key-bucketed table, arranged so that all rows
-    of a few days can be read without scanning the rest.
+    All rows of a few days can be read without looking at the rest. When a new version moves a
+    row to another day, it is filed under both: a reader of the day that the row left finds
+    there that it has gone.
     """
 
     DAY = "_day"
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 keys: Sequence[str], day_of: str):
-        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
-        self.keys, self.day_of = list(keys), day_of
-        self._full = T.StructType(list(schema.fields) + [T.StructField(self.DAY, T.DateType())])
-        if not path_exists(spark, self.path):
-            spark.createDataFrame([], self._full).write.partitionBy(self.DAY).parquet(self.path)
-        finish_replacements(spark, self.path)
-
-    def rows_of_days(self, days: list) -> DataFrame:
-        return (self.spark.read.schema(self._full).parquet(self.path)
-                .where(self._among(days)).select(*self.schema.fieldNames()))
-
-    def _among(self, days: list) -> F.Column:
-        """Rows of `days`; None stands for the rows without a day."""
-        known = F.col(self.DAY).isin(*[d for d in days if d is not None])
-        return known | F.col(self.DAY).isNull() if None in days else known
-
-    def replace_rows(self, old: DataFrame, new: DataFrame) -> list:
-        """Move rows whose current version changed: `old` holds their previous current
-        rows (possibly none), `new` their current rows. Returns the touched days."""
-        day = F.to_date(F.col(self.day_of))
-        days = [r[0] for r in old.select(day).union(new.select(day)).distinct().collect()]
-        if not days:
-            return days
-        moved = old.select(*self.keys).unionByName(new.select(*self.keys)).distinct()
-        kept = self.rows_of_days(days).join(moved, self.keys, "left_anti")
-        out = kept.unionByName(new.select(*self.schema.fieldNames())).withColumn(self.DAY, day)
-        replace_partitions(out, self.path, self.DAY, days)
-        return days
-
-    def merge_latest(self, batch: DataFrame, order_col: str) -> list:
-        """Upsert rows whose key includes their day (or whose day never changes): per key
-        keep the greatest `order_col`, rewriting only the days the batch touches."""
-        day = F.to_date(F.col(self.day_of))
-        days = [r[0] for r in batch.select(day).distinct().collect()]
-        if not days:
-            return days
-        merged = latest_rows(self.rows_of_days(days).unionByName(batch.select(*self.schema.fieldNames())),
-                             self.keys, order_col)
-        replace_partitions(merged.withColumn(self.DAY, day), self.path, self.DAY, days)
-        return days
-
-    def rows_between(self, first, last) -> DataFrame:
-        """All rows of the days from `first` to `last`; only those partitions are read."""
-        return (self.spark.read.schema(self._full).parquet(self.path)
-                .where(F.col(self.DAY).between(F.lit(first), F.lit(last)))
-                .select(*self.schema.fieldNames()))
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
+                 version: str, day_of: str):
+        self.schema, self.keys, self.version = schema, list(keys), version
+        self.day = F.to_date(F.col(day_of))
+        self.table = VersionedTable(spark, path, T.StructType([*schema.fields, T.StructField(self.DAY, T.DateType())]), self.DAY)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return latest_rows(rows, [*dict.fromkeys([*self.keys, self.DAY])], self.version)
+
+    def add(self, rows: DataFrame, left: Column | None = None) -> list[dt.date | None]:
+        """Add versions of rows. `left` is an array of the days that each row may have been on before.
+
+        Returns the days touched; None stands for rows without a day.
+        """
+        days = F.array(self.day) if left is None else F.array_distinct(F.concat(F.array(self.day), left))
+        filed = rows.withColumn(self.DAY, F.explode(days)).select(*self.schema.fieldNames(), self.DAY)
+        parts = self.table.add(self._merged(filed))
+        self.table.compact(self._merged)
+        names = [p.removeprefix(f"{self.DAY}=") for p in parts]
+        return [dt.date.fromisoformat(n) if n[0].isdigit() else None for n in names]
+
+    def rows_of_days(self, days: Iterable[dt.date | None]) -> DataFrame:
+        """The current rows of `days`; no other day is read."""
+        rows = self._merged(self.table.read(days))
+        return rows.where(self.day.eqNullSafe(F.col(self.DAY))).select(*self.schema.fieldNames())
+
+    def rows_between(self, first: dt.date, last: dt.date) -> DataFrame:
+        return self.rows_of_days(first + dt.timedelta(days=i) for i in range((last - first).days + 1))

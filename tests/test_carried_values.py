@@ -1,4 +1,4 @@
-"""Interrupted table writes, and values that earlier steps must carry unchanged."""
+"""Values that earlier steps must carry unchanged."""
 
 from __future__ import annotations
 
@@ -8,25 +8,6 @@ from pyspark.sql import functions as F
 
 from courier_scorecard.functions.rules import whole_minutes
 from courier_scorecard.operators.stored_ratings import cluster_rating_rank
-from courier_scorecard.sources.partitions import finish_replacements, prepare_replacement
-
-
-def test_stopped_replacement_loses_nothing(spark, scratch):
-    path = f"{scratch}/table"
-
-    def rows() -> list:
-        return sorted(tuple(r) for r in spark.read.schema("v int, day int").parquet(path).collect())
-
-    spark.createDataFrame([(1, 1), (2, 2)], "v int, day int").write.partitionBy("day").parquet(path)
-    new = spark.createDataFrame([(10, 1)], "v int, day int")
-    new.write.partitionBy("day").parquet(f"{path}/_pending/stopped")  # a write that stopped before it was complete
-    finish_replacements(spark, path)
-    assert rows() == [(1, 1), (2, 2)]
-    prepare_replacement(new, path, "day", [2])  # complete, but stopped before the exchange
-    assert rows() == [(1, 1), (2, 2)]
-    finish_replacements(spark, path)
-    finish_replacements(spark, path)
-    assert rows() == [(10, 1)]
 
 
 def test_minutes_ignore_the_session_time_zone(spark):

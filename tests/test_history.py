@@ -100,3 +100,9 @@ def test_rerun_starts_where_an_order_left_a_day(spark, small):
     quiet = s.replace(deliveries=orders, attendance=s.attendance.limit(0), tickets=s.tickets.limit(0))
     frames = q.RatingFrames(quiet)
     assert late_rerun.earliest_touched_day(frames, dt.date(2025, 3, 1), dt.date(2025, 3, 31)) == dt.date(2025, 3, 2)
+    # The order's first day lies before the range, a day that it left later lies within.
+    twice = orders.where("order_id = 1").unionByName(spark.createDataFrame([
+        (1, 7, 5, 2, 1, 1, T(2025, 3, 20, 9), None, T(2025, 3, 1, 11)), (3, 7, 5, 2, 1, 1, T(2025, 3, 10, 9), None, T(2025, 3, 12, 1))],
+        SOURCE_SCHEMAS["deliveries"]))
+    frames = q.RatingFrames(quiet.replace(deliveries=twice))
+    assert late_rerun.earliest_touched_day(frames, dt.date(2025, 3, 3), dt.date(2025, 3, 31)) == dt.date(2025, 3, 4)

@@ -66,10 +66,10 @@ def test_stopped_replay_resumes(spark, small):
     replay(frames, whole, FIRST, LAST)
     stopped = seeded_store(frames)
     replay(frames, stopped, FIRST, dt.date(2025, 3, 5))
-    # Rows of an unrecorded day, as a write that died part-way leaves them.
+    # Made-up rows of an unrecorded day, as a write that died part-way leaves them.
     junk = stopped.read_day(dt.date(2025, 3, 5)).withColumn("date", F.lit(dt.date(2025, 3, 6)))
-    junk.withColumn("score", F.lit(-1.0)).select(*RATING_COLUMNS).write.mode("append") \
-        .partitionBy("date").parquet(stopped.path)
+    stopped.table.write(junk.withColumn("score", F.lit(-1.0)))
+    assert stopped.table.unused_folders() and stopped.read_day(dt.date(2025, 3, 6)).count() == 0
     assert stopped.last_completed_day() == dt.date(2025, 3, 5)
     replay(frames, stopped, FIRST, LAST)
     assert _rows(stopped.read()) == _rows(whole.read())
