@@ -28,7 +28,7 @@ def _round1(x: str) -> str:
     return f"(rint(({x}) * 10.0D) / 10.0D)"
 
 
-def _rating(w: str, p: RatingPolicy) -> str:
+def rating_sql(w: str, p: RatingPolicy) -> str:
     capped = f"(CASE WHEN ({w}) > {_d(p.max_score)} THEN {_d(p.max_score)} ELSE ({w}) END)"
     return f"({_d(p.rating_scale)} * (({capped} - {_d(p.min_score)}) / {_d(p.max_score - p.min_score)}))"
 
@@ -40,7 +40,7 @@ def _struct_sql(values: dict[str, str]) -> str:
 def _rated(values: dict[str, str], p: RatingPolicy) -> dict[str, str]:
     """Rating from the unrounded weighted score, then every double rounded."""
     out = dict(values)
-    out["rating"] = _rating(values["weighted_score"], p)
+    out["rating"] = rating_sql(values["weighted_score"], p)
     for c in RATING_FLOAT_COLUMNS:
         out[c] = _round1(f"CAST({out[c]} AS DOUBLE)")
     return out
@@ -53,13 +53,34 @@ def _stored(values: dict[str, str], p: RatingPolicy) -> dict[str, str]:
     for c in ("total_hours", "n_order_count"):
         out[c] = f"CAST(round(CAST({values[c]} AS DOUBLE), 0) AS BIGINT)"
     out["city"] = f"substring({values['city']}, 1, {p.city_length})"
-    lim = _d(p.float_limit)
-    for c in STORED_FLOAT_COLUMNS:
-        v = values[c]
-        out[c] = f"(CASE WHEN ({v}) > {lim} THEN {lim} WHEN ({v}) < -{lim} THEN -{lim} ELSE ({v}) END)"
+    out.update({c: _limited(values[c], p) for c in STORED_FLOAT_COLUMNS})
     return out
 
 
+def next_state_sql(n: str, s: str, known: str, alpha: str, p: RatingPolicy) -> tuple[str, str]:
+    """Weighted score and counted days after the new row `n`, given the state `s` if `known`."""
+    status = f"coalesce({n}.attendance_status, {p.present_status})"
+    excused = ", ".join(str(x) for x in p.excused_statuses)
+    weighted = (f"CASE WHEN NOT ({known}) THEN {n}.score "
+                f"WHEN {status} IN ({excused}) THEN {s}.weighted_score "
+                f"WHEN {s}.days_counted >= {p.warmup_days} "
+                f"THEN {s}.weighted_score * (1.0D - {alpha}) + {n}.score * {alpha} "
+                f"ELSE ({n}.score + {s}.weighted_score * {s}.days_counted) / (1 + {s}.days_counted) END")
+    counted = (f"CASE WHEN NOT ({known}) THEN CAST(0 AS BIGINT) "
+               f"WHEN {status} IN ({excused}) THEN {s}.days_counted ELSE {s}.days_counted + 1 END")
+    return weighted, counted
+
+
+def stored_number_sql(x: str, p: RatingPolicy) -> str:
+    """A double rounded and limited as the ratings table stores it."""
+    return _limited(_round1(f"CAST({x} AS DOUBLE)"), p)
+
+
+def _limited(x: str, p: RatingPolicy) -> str:
+    lim = _d(p.float_limit)
+    return f"(CASE WHEN ({x}) > {lim} THEN {lim} WHEN ({x}) < -{lim} THEN -{lim} ELSE ({x}) END)"
+
+
 @lru_cache(maxsize=8)
 def _pairing_sql(policy: RatingPolicy) -> str:
     """One statement pairing new scores `{n}` with state rows `{s}` on rider_id.
@@ -68,16 +89,7 @@ def _pairing_sql(policy: RatingPolicy) -> str:
     (the state row as stored) and stored_rows (the rows the run writes, storage form).
     """
     p = policy
-    excused = ", ".join(str(x) for x in p.excused_statuses)
-    status = f"coalesce(n.attendance_status, {p.present_status})"
-    alpha = _d(p.smoothing_alpha)
-    new_w = (f"CASE WHEN s.rider_id IS NULL THEN n.score "
-             f"WHEN {status} IN ({excused}) THEN s.weighted_score "
-             f"WHEN s.days_counted >= {p.warmup_days} "
-             f"THEN s.weighted_score * (1.0D - {alpha}) + n.score * {alpha} "
-             f"ELSE (n.score + s.weighted_score * s.days_counted) / (1 + s.days_counted) END")
-    new_k = (f"CASE WHEN s.rider_id IS NULL THEN CAST(0 AS BIGINT) "
-             f"WHEN {status} IN ({excused}) THEN s.days_counted ELSE s.days_counted + 1 END")
+    new_w, new_k = next_state_sql("n", "s", "s.rider_id IS NOT NULL", _d(p.smoothing_alpha), p)
     new_vals = {c: f"n.{c}" for c in RATING_COLUMNS}
     new_vals.update(weighted_score=new_w, days_counted=new_k)
     state_vals = {c: f"s.{c}" for c in RATING_COLUMNS}

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..operators import attendance as att
 from ..operators import deliveries as dlv
 from ..operators import eligibility as elig
-from ..operators import calibration, quality, scoring, smoothing, stored_ratings
+from ..operators import calibration, quality, scoring, smoothing, stored_ratings, whole_range
 from ..operators.stored_ratings import in_range
 from ..policy import DEFAULT_POLICY
 from ..session import work_path
@@ -244,6 +244,43 @@ def rating_changes(spark: SparkSession, base_dir: str, first: dt.date = FIRST_DA
     return smoothing.rating_changes(rating_replay(spark, base_dir, first, last), first, last)
 
 
+# -- whole ranges in one pass ---------------------------------------------------------------
+
+def restart_rating_impact(spark: SparkSession, base_dir: str, first: dt.date = FIRST_DAY,
+                          last: dt.date = LAST_DAY) -> DataFrame:
+    """What ratings would be if a day off did not restart a rider's smoothing."""
+    f = frames_for(spark, base_dir)
+    state = f.sources.rating_state
+    gaps = smoothing.state_restart_gaps(f.attendance_summary, state, first - ONE_DAY)
+    return whole_range.restart_impact(whole_range.replayed_scores(f.daily_score, state, first, last),
+                                      whole_range.replayed_scores(f.daily_score, state, first, last, keep_history=True), gaps)
+
+
+def smoothing_backtest(spark: SparkSession, base_dir: str, weights: tuple[float, ...] = tuple(i / 10 for i in range(1, 10)),
+                       first: dt.date = FIRST_DAY, last: dt.date = LAST_DAY) -> DataFrame:
+    """How well the smoothed score foretells the next day's score under different smoothing weights."""
+    f = frames_for(spark, base_dir)
+    return whole_range.smoothing_backtest(f.daily_score, f.sources.rating_state, first, last, weights)
+
+
+def monthly_scorecard(spark: SparkSession, base_dir: str, first: dt.date = FIRST_DAY,
+                      last: dt.date = LAST_DAY) -> DataFrame:
+    """Each rider's month in one row, for reviews."""
+    f = frames_for(spark, base_dir)
+    state = f.sources.rating_state
+    ratings = whole_range.replayed_scores(f.daily_score, state, first, last)
+    return whole_range.monthly_scorecard(in_range(f.daily_score, first, last), ratings, state)
+
+
+def rider_rating_history(spark: SparkSession, base_dir: str, rider_id: int | None = None, first: dt.date = FIRST_DAY,
+                         last: dt.date = LAST_DAY) -> DataFrame:
+    """Stored ratings with the day's score and status, and whether the state was updated, carried
+    over an excused day or restarted: of every rider, or of one for a support conversation."""
+    f = frames_for(spark, base_dir)
+    scores = f.daily_score if rider_id is None else f.daily_score.where(F.col("rider_id") == rider_id)
+    return whole_range.replayed_scores(scores, f.sources.rating_state, first, last).drop("smoothing_weight")
+
+
 # -- views over the replayed ratings table ------------------------------------------------
 
 def cluster_daily_ratings(spark: SparkSession, base_dir: str, first: dt.date = FIRST_DAY,
