@@ -63,7 +63,10 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def written(spans: str) -> Column:
         return F.transform(spans, lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"], s["end"]))
 
-    counts = [F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
+    def number(kind: int) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [number(i).alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
     return found.select(F.col("id").alias("doc_id"), *counts, digest(written("base")).alias("base_sha256"),
                         F.concat_ws(",", written("spans")).alias("spans"))
 
