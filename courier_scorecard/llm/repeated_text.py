@@ -7,8 +7,9 @@ passages around them are gathered by anchor, and sorting brings equal passages t
 the earliest first. An interval of equal passages in that order is a repeat with all its
 occurrences.
 
-A very common anchor would bring the text of a large part of all documents together. Its
-passages are first compared among PART_ROWS rows at a time; the first occurrences that remain are
+A very common anchor would bring the text of a large part of all documents together. Where there
+is more than one task should hold, about PART_ROWS occurrences, it is dealt over as many parts as
+it takes. Passages are compared in each part; the first occurrences that remain are
 then compared by passage, so that no task gathers the text of all documents that hold one.
 """
 
@@ -31,8 +32,7 @@ LENGTH = 100
 ANCHOR = 24
 CHUNK_BYTES = 8_000_000  # gathered text that is compared at once, whole anchors at a time
 SAMPLE = 0.05     # of the rows, to find very common anchors; the result does not depend on which are found
-COMMON = 100      # occurrences in the sample that make an anchor very common
-PART_ROWS = 1024  # rows whose text around a very common anchor is compared at once
+PART_ROWS = 16384  # occurrences of one anchor whose text is compared at once
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -60,13 +60,22 @@ def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return row[first], start[first], start[last], hashes[anchor[first]].view(np.int64)
 
 
+def _parts(anchor: np.ndarray, common: Broadcast) -> np.ndarray:
+    """Over how many parts each anchor is dealt; 0 unless it is very common."""
+    anchors, parts = common.value
+    if not len(anchors):
+        return np.zeros(len(anchor), dtype=np.int64)
+    at = np.minimum(np.searchsorted(anchors, anchor), len(anchors) - 1)
+    return np.where(anchors[at] == anchor, parts[at], 0)
+
+
 def _list_anchors(batches: Iterable[pa.RecordBatch], common: Broadcast | None = None) -> Iterator[pa.RecordBatch]:
     """Each run's anchor; `apart` is the row for very common anchors, which need no counting, and else null."""
     for batch in batches:
         rows = batch["row"].to_numpy()
         for first, data, offsets in text_blocks(batch["text"]):
             row, start, _, anchor = _anchors(data, offsets)
-            counted = ~np.isin(anchor, common.value) if common else np.ones(len(anchor), dtype=bool)
+            counted = _parts(anchor, common) == 0 if common else np.ones(len(anchor), dtype=bool)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(anchor), pa.array(rows[first + row]), pa.array((start - offsets[row]).astype(np.int32)),
                  pa.array(rows[first + row], mask=counted)], ["anchor", "row", "start", "apart"])
@@ -86,7 +95,9 @@ def _gather(batches: Iterable[pa.RecordBatch], common: Broadcast) -> Iterator[pa
             taken = np.arange(ends[-1] if len(ends) else 0) + np.repeat(start[keep] - ends + size, size)
             text = pa.Array.from_buffers(pa.binary(), len(keep), [
                 None, pa.py_buffer(np.concatenate([[0], ends]).astype(np.int32)), pa.py_buffer(data[taken])])
-            part = np.where(np.isin(anchor[keep], common.value), rows[first + row[keep]] // PART_ROWS + 1, 0)
+            parts = _parts(anchor[keep], common)
+            drawn = (mix(rows[first + row[keep]].astype(np.uint64)) >> np.uint64(1)).astype(np.int64)
+            part = np.where(parts > 0, drawn % np.maximum(parts, 1) + 1, 0)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(anchor[keep]), pa.array(part), ids.take(pa.array(first + row[keep])), pa.array(rows[first + row[keep]]),
                  pa.array((start - offsets[row])[keep].astype(np.int32)), text], ["anchor", "part", "id", "row", "start", "text"])
@@ -193,8 +204,9 @@ def find_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column:
                        F.col(text_column).cast("string").alias("text"))
     listed = "anchor long, row long, start int, apart long"
     common = (rows.select("row", "text").sample(SAMPLE, seed=1).mapInArrow(_list_anchors, listed)
-              .groupBy("anchor").count().where(F.col("count") >= COMMON).select("anchor").toArrow())
-    sent = docs.sparkSession.sparkContext.broadcast(np.sort(common["anchor"].to_numpy()))
+              .groupBy("anchor").count().where(F.col("count") > SAMPLE * PART_ROWS).orderBy("anchor").toArrow())
+    parts = np.ceil(common["count"].to_numpy() / (SAMPLE * PART_ROWS)).astype(np.int64)
+    sent = docs.sparkSession.sparkContext.broadcast((common["anchor"].to_numpy(), parts))
     anchors = rows.select("row", "text").mapInArrow(partial(_list_anchors, common=sent), listed)
     repeated = (anchors.withColumn("n", F.count("*").over(Window.partitionBy("anchor", "apart"))).where("n > 1 or apart is not null")
                 .groupBy("row").agg(F.collect_list("start").alias("starts")))
