@@ -24,6 +24,7 @@ from ..session import work_path
 from ..sources import ingest
 from ..sources.tables import Sources, load_sources, table_path
 from . import late_rerun
+from .current import CurrentInputs
 from .daily import ONE_DAY, prior_state, rate_day, run_day
 from .frames import RatingFrames
 from .publish import publish_day, read_published
@@ -199,19 +200,29 @@ def prior_state_read(spark: SparkSession, base_dir: str,
     return prior_state(load_sources(spark, base_dir).rating_state, run_date - ONE_DAY)
 
 
-def _first_run(spark: SparkSession, base_dir: str, day: dt.date):
-    f = frames_for(spark, base_dir, window=(day, day))
+def _day_frames(spark: SparkSession, base_dir: str, day: dt.date, inputs: CurrentInputs | None) -> RatingFrames:
+    """The views of one day: from `inputs`, whose files of that day are all that is read, or else
+    from all versions in the source tables."""
+    if inputs is not None:
+        return inputs.frames(load_sources(spark, base_dir), day, day)
+    return frames_for(spark, base_dir, window=(day, day))
+
+
+def _first_run(spark: SparkSession, base_dir: str, day: dt.date, inputs: CurrentInputs | None):
+    f = _day_frames(spark, base_dir, day, inputs)
     return rate_day(f.scores_of(day), prior_state(f.sources.rating_state, day))
 
 
-def rating_step(spark: SparkSession, base_dir: str, day: dt.date = FIRST_DAY) -> DataFrame:
+def rating_step(spark: SparkSession, base_dir: str, day: dt.date = FIRST_DAY,
+                inputs: CurrentInputs | None = None) -> DataFrame:
     """Smoothing step of rated day `day` against the stored state of the day before."""
-    return _first_run(spark, base_dir, day).step_rows
+    return _first_run(spark, base_dir, day, inputs).step_rows
 
 
-def latest_rating(spark: SparkSession, base_dir: str, day: dt.date = FIRST_DAY) -> DataFrame:
+def latest_rating(spark: SparkSession, base_dir: str, day: dt.date = FIRST_DAY,
+                  inputs: CurrentInputs | None = None) -> DataFrame:
     """The rows the run for rated day `day` publishes, before storage form."""
-    return _first_run(spark, base_dir, day).latest
+    return _first_run(spark, base_dir, day, inputs).latest
 
 
 def carried_riders(spark: SparkSession, base_dir: str, first: dt.date = FIRST_DAY,
@@ -323,45 +334,50 @@ def approx_rating_quantiles(spark: SparkSession, base_dir: str, first: dt.date =
 
 # -- one published run --------------------------------------------------------------------
 
-def _published(spark: SparkSession, base_dir: str, day: dt.date):
-    f = frames_for(spark, base_dir, window=(day, day))
+def _published(spark: SparkSession, base_dir: str, day: dt.date, inputs: CurrentInputs | None):
+    f = _day_frames(spark, base_dir, day, inputs)
     store = seeded_store(f)
     return f, publish_day(f, store, day, work_path(spark, "published")), store
 
 
-def ratings_report(spark: SparkSession, base_dir: str, day: dt.date = FIRST_DAY) -> DataFrame:
+def ratings_report(spark: SparkSession, base_dir: str, day: dt.date = FIRST_DAY,
+                   inputs: CurrentInputs | None = None) -> DataFrame:
     """The 'ratings' report of the run for `day`: published rows, worst score first."""
-    f, pub, _ = _published(spark, base_dir, day)
+    f, pub, _ = _published(spark, base_dir, day, inputs)
     return read_published(f, pub, "ratings")
 
 
-def raw_data_report(spark: SparkSession, base_dir: str, day: dt.date = FIRST_DAY) -> DataFrame:
+def raw_data_report(spark: SparkSession, base_dir: str, day: dt.date = FIRST_DAY,
+                    inputs: CurrentInputs | None = None) -> DataFrame:
     """The 'raw_data' report of the run for `day`: state and new rows by rider and date."""
-    f, pub, _ = _published(spark, base_dir, day)
+    f, pub, _ = _published(spark, base_dir, day, inputs)
     return read_published(f, pub, "raw_data")
 
 
-def rating_csv_export(spark: SparkSession, base_dir: str, day: dt.date = FIRST_DAY) -> DataFrame:
+def rating_csv_export(spark: SparkSession, base_dir: str, day: dt.date = FIRST_DAY,
+                      inputs: CurrentInputs | None = None) -> DataFrame:
     """The CSV export of the run for `day`, read back with its header and types."""
-    f, pub, _ = _published(spark, base_dir, day)
+    f, pub, _ = _published(spark, base_dir, day, inputs)
     return read_published(f, pub, "csv")
 
 
-def rating_csv_load(spark: SparkSession, base_dir: str, day: dt.date = FIRST_DAY) -> DataFrame:
+def rating_csv_load(spark: SparkSession, base_dir: str, day: dt.date = FIRST_DAY,
+                    inputs: CurrentInputs | None = None) -> DataFrame:
     """A CSV export loaded by position and coerced to storage form."""
-    return smoothing.to_storage_form(rating_csv_export(spark, base_dir, day))
+    return smoothing.to_storage_form(rating_csv_export(spark, base_dir, day, inputs))
 
 
 def stage_counts(spark: SparkSession, base_dir: str,
-                 run_date: dt.date = FIRST_DAY + ONE_DAY) -> DataFrame:
+                 run_date: dt.date = FIRST_DAY + ONE_DAY, inputs: CurrentInputs | None = None) -> DataFrame:
     """Row counts of each stage of the run on `run_date`, as published with it."""
-    f, pub, _ = _published(spark, base_dir, run_date - ONE_DAY)
+    f, pub, _ = _published(spark, base_dir, run_date - ONE_DAY, inputs)
     return read_published(f, pub, "stage_counts")
 
 
-def ratings_upsert(spark: SparkSession, base_dir: str, day: dt.date = FIRST_DAY) -> DataFrame:
+def ratings_upsert(spark: SparkSession, base_dir: str, day: dt.date = FIRST_DAY,
+                   inputs: CurrentInputs | None = None) -> DataFrame:
     """The stored table after upserting the run's published rows for `day`."""
-    f = frames_for(spark, base_dir, window=(day, day))
+    f = _day_frames(spark, base_dir, day, inputs)
     store = seeded_store(f)
     rows = rate_day(f.scores_of(day), prior_state(f.sources.rating_state, day)).latest
     store.upsert(smoothing.to_storage_form(rows), [day - ONE_DAY, day])
@@ -510,10 +526,10 @@ def calibrated_rating_changes(spark: SparkSession, base_dir: str, threshold: flo
 
 
 def daily_rating(spark: SparkSession, base_dir: str,
-                 run_date: dt.date = FIRST_DAY + ONE_DAY) -> DataFrame:
+                 run_date: dt.date = FIRST_DAY + ONE_DAY, inputs: CurrentInputs | None = None) -> DataFrame:
     """The rows the daily run on `run_date` upserts (storage form), on the stored state."""
     day = run_date - ONE_DAY
-    f = frames_for(spark, base_dir, window=(day, day))
+    f = _day_frames(spark, base_dir, day, inputs)
     store = seeded_store(f)
     result = run_day(store, f.scores_of(day), day, f.policy, keep=True)
     return smoothing.to_storage_form(result.latest)

@@ -30,6 +30,9 @@ def test_a_day_is_rated_from_its_own_files(spark, odd, scratch):
         files = [f for f in scores.inputFiles() if f"/inputs/{table}/" in f]
         assert files and all(f"_day={DAY}" in f for f in files)
     assert not any("deliveries.parquet" in f for f in scores.inputFiles())
+    run = q.latest_rating(spark, odd, DAY, inputs)
+    assert {f.rsplit("/", 2)[1] for f in run.inputFiles() if "/inputs/deliveries/" in f} == {f"_day={DAY}"}
+    assert rows(run) == rows(q.latest_rating(spark, odd, DAY))
 
 
 def test_cohort_totals_follow_late_rows(spark, small, scratch):
