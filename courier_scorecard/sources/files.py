@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=4)
+def _path_class(jvm):
+    # Each part of the name is a call to the JVM.
+    return jvm.org.apache.hadoop.fs.Path
+
+
 def hadoop_path(spark: SparkSession, path: str):
     """The file system that holds `path`, and the path in its form."""
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p = _path_class(spark.sparkContext._jvm)(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 

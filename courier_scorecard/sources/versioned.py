@@ -32,7 +32,7 @@ _NULL = "__HIVE_DEFAULT_PARTITION__"
 FOLDERS = 8  # a partition of more folders than this is compacted
 
 
-@dataclass
+@dataclass(frozen=True)
 class Version:
     """`parts`: for each partition its folders, oldest first, with their sizes in bytes.
     `notes`: what the writer recorded with this version."""
@@ -46,26 +46,47 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition: str):
         self.spark, self.path, self.schema, self.partition = spark, path.rstrip("/"), schema, partition
+        self._known: tuple[Version, int] | None = None  # the newest version read so far, and its file's time
 
     # -- versions ---------------------------------------------------------------------
     def exists(self) -> bool:
         return path_exists(self.spark, f"{self.path}/versions")
 
+    def _file(self, number: int) -> str:
+        return f"{self.path}/versions/{number:012d}"
+
+    def _written(self, number: int) -> int | None:
+        """When version `number` was written; None if there is none."""
+        fs, file = hadoop_path(self.spark, self._file(number))
+        return fs.getFileStatus(file).getModificationTime() if fs.exists(file) else None
+
+    def _newest(self) -> int:
+        """The newest version's number: looked for from the one known, or else among all."""
+        if self._known and self._written(self._known[0].number) == self._known[1]:
+            number = self._known[0].number
+            while self._written(number + 1) is not None:
+                number += 1
+            return number
+        self._known = None
+        fs, folder = hadoop_path(self.spark, f"{self.path}/versions")
+        names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+        return max((int(n) for n in names if n.isdigit()), default=0)
+
     def version(self) -> Version:
         """The newest version; an empty one where no table exists."""
-        fs, folder = hadoop_path(self.spark, f"{self.path}/versions")
-        if not fs.exists(folder):
-            return Version()
-        names = [s.getPath().getName() for s in fs.listStatus(folder)]
-        newest = max((n for n in names if n.isdigit()), default=None)
-        if newest is None:
+        number = self._newest()
+        if not number:
             return Version()
-        stream = fs.open(hadoop_path(self.spark, f"{self.path}/versions/{newest}")[1])
-        try:
-            saved = json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-        finally:
-            stream.close()
-        return Version(int(newest), {p: [tuple(f) for f in folders] for p, folders in saved["parts"].items()}, saved["notes"])
+        if not self._known or self._known[0].number != number:
+            fs, file = hadoop_path(self.spark, self._file(number))
+            stream = fs.open(file)
+            try:
+                saved = json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+            finally:
+                stream.close()
+            parts = {p: [tuple(f) for f in folders] for p, folders in saved["parts"].items()}
+            self._known = Version(number, parts, saved["notes"]), self._written(number)
+        return self._known[0]
 
     def publish(self, version: Version) -> None:
         """Make `version` the table, if it follows the newest one."""
@@ -75,7 +96,7 @@ class VersionedTable:
         stream = fs.create(draft, False)
         stream.write(json.dumps({"parts": version.parts, "notes": version.notes}).encode())
         stream.close()
-        target = hadoop_path(self.spark, f"{folder}/{version.number:012d}")[1]
+        target = hadoop_path(self.spark, self._file(version.number))[1]
         files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
         # Unlike a plain rename, this one never replaces a file.
         files.rename(draft, target, self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+from dataclasses import replace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -54,8 +55,7 @@ def test_a_stopped_write_changes_nothing_and_a_second_writer_is_refused(spark, t
     table.replace(frame(spark, (1, 1), (2, 2)))
     table.write(frame(spark, (10, 1)))  # stopped before it became a version
     assert rows(table.read()) == [(1, 1), (2, 2)] and len(table.unused_folders()) == 1
-    stale = table.version()
-    stale.number += 1
+    stale = replace(table.version(), number=table.version().number + 1)
     table.replace(frame(spark, (3, 1)), [2])
     with pytest.raises(Py4JJavaError, match="already exists"):
         table.publish(stale)
