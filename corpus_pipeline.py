@@ -4,6 +4,10 @@ Five stages clean a folder's `documents`: toxic documents go, one document of ea
 near-duplicates stays, documents that repeat benchmark text go, the sources are mixed to
 their target weights, and the result is dealt to shards.
 
+Null and empty texts are neither toxic nor copies nor leaks, and stay until the mix, which has no
+words to take from them. Rows repeated in full are copies, of which one stays. All other columns are
+carried along, whatever their names. Without documents every stage gives an empty table.
+
     run(spark, folder)
 """
 
@@ -46,7 +50,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with the number of their shard."""
+    """The documents with the number of their shard, which takes the place of a column `shard`.
+
+    Documents taken twice go to one shard, as do all without an id.
+    """
     return docs.withColumn("shard", shard_of(F.col("doc_id"), dict.fromkeys(range(SHARDS), 1.0)))
 
 
