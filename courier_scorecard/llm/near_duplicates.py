@@ -6,6 +6,11 @@ of the signature. In a sorted order, the rows next to a document share the longe
 signature prefixes with it: in crowded regions that prefix is long, in sparse ones short,
 so the depth adapts to the region. These neighbours are the candidates; links are
 confirmed on the full sets.
+
+Where more documents share the start of an order than neighbours are looked at, and links do
+not connect them all, the region is searched again by rare shingles. Two sets that are similar
+enough must share one of the first shingles of each, in any fixed order of all shingles. With
+the rarest ones first, documents that only have a template in common do not meet.
 """
 
 from __future__ import annotations
@@ -30,6 +35,7 @@ NEIGHBOURS = 8    # rows after a document, in each order, that become candidates
 DEPTH = 4         # values that candidates share at the start of an order, at least
 SLACK = 0.14      # candidates may seem this much less similar than the threshold
 SENT = 1_000_000  # sets with candidates, at most, whose 8-byte keys are broadcast to the texts
+BUCKETS = 1 << 20  # counters of shingles in crowded regions; shingles of one bucket count as equally rare
 
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 63, SIGNATURE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -116,6 +122,57 @@ def _confirm(batches: Iterable[pa.RecordBatch], width: int, percent: int) -> Ite
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _count_shingles(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """For each bucket of shingles, in how many sets they occur and the components at both ends."""
+    count = np.zeros(BUCKETS, dtype=np.int64)
+    low, high = np.full(BUCKETS, np.iinfo(np.int64).max), np.full(BUCKETS, np.iinfo(np.int64).min)
+    for batch in batches:
+        for shingles, component in zip(_sets(batch["text"], width), batch["component"].to_pylist()):
+            bucket = _bucket(shingles)
+            count[bucket] += 1
+            low[bucket] = np.minimum(low[bucket], component)
+            high[bucket] = np.maximum(high[bucket], component)
+    used = np.flatnonzero(count)
+    for i in range(0, len(used), 1 << 16):
+        some = used[i:i + (1 << 16)]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (some, count[some], low[some], high[some])],
+                                         ["bucket", "n", "low", "high"])
+
+
+def _bucket(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(BUCKETS)).astype(np.int64)
+
+
+def _rare_shingles(batches: Iterable[pa.RecordBatch], width: int, percent: int,
+                   count: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The shingles of each set of which a similar set must share one, rarest first.
+
+    `remaining` counts the set's shingles from this one on. A `count` of 0 means that no other
+    component holds the shingle: it comes first, and need not be looked up.
+    """
+    for batch in batches:
+        columns = [np.empty((5, 0), dtype=np.int64)]
+        for shingles, node, component in zip(_sets(batch["text"], width), batch["node"].to_pylist(),
+                                             batch["component"].to_pylist()):
+            size = len(shingles)
+            often = count[_bucket(shingles)]
+            place = np.lexsort((shingles, often))[:size - -(-percent * size // 100) + 1]
+            shared = np.flatnonzero(often[place])
+            alike = [np.full(len(shared), x, dtype=np.int64) for x in (node, component, size)]
+            columns.append(np.stack([shingles[place[shared]].view(np.int64), *alike, size - shared]))
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(columns, axis=1)],
+                                         ["shingle", "node", "component", "size", "remaining"])
+
+
+def _compare_signatures(batches: Iterable[pa.RecordBatch], least_equal: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), dtype=np.uint8).reshape(-1, SIGNATURE)
+                for c in ("signature_a", "signature_b"))
+        equal = pa.array((a == b).sum(axis=1).astype(np.int64))
+        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], equal], ["a", "b", "equal"]).filter(
+            pc.greater_equal(equal, least_equal))
+
+
 def _mapped(df: DataFrame, function: Callable, schema: str, **settings) -> DataFrame:
     return df.mapInArrow(partial(function, **settings), schema)
 
@@ -170,27 +227,47 @@ def _placed(source: DataFrame, width: int, percent: int) -> tuple[DataFrame, Dat
                               width=width, signed=True), "signatures")
     nodes = store(described.where("node is not null").groupBy("node")
                   .agg(F.first("signature").alias("signature"), F.min("id").alias("least")), "nodes")
-    links = store(_links(source, nodes.select("signature", "node"), width, percent), "links")
-    placed = nodes.join(connected_components(links), "node", "left").select(
+    links = _links(source, nodes.select("signature", "node"), width, percent)
+    placed = nodes.join(links, "node", "left").select(
         "node", "least", F.coalesce("component", "node").alias("component"))
     return described, placed
 
 
 def _links(source: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
-    """Confirmed links that connect every pair of similar sets, directly or through others."""
+    """(node, component) of every set that is similar to another, directly or through others."""
     least_equal = int(SIGNATURE * (percent / 100 - SLACK))
     ordered = (_mapped(nodes, _orders, "order int, code binary, node long")
                .repartitionByRange("order", "code", "node").sortWithinPartitions("order", "code", "node"))
     pairs = store(_mapped(ordered, _neighbours, "a long, b long, equal long", least_equal=least_equal)
                   .groupBy("a", "b").agg(F.max("equal").alias("equal")), "pairs")
     ends = store(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "candidates")
-    # Where the keys are few enough to broadcast, texts without candidates are dropped before the shuffle.
-    ends = F.broadcast(ends) if ends.count() <= SENT else ends
-    texts = store(_mapped(source, _describe, "id long, n_shingles long, node long, text string",
-                          width=width, signed=False)
-                  .where("node is not null").groupBy("node").agg(F.min("text").alias("text"))
-                  .join(ends, "node", "left_semi"), "texts")
-
+    links = store(_confirmed(pairs, _texts(source, ends, width), None, width, percent), "links")
+    components = connected_components(links)
+
+    crowded = store(_crowded(nodes, components), "crowded")
+    if crowded.isEmpty():
+        return components
+    texts = _texts(source, crowded, width)
+    found = _pairs_by_rare_shingles(texts.join(crowded, "node"), width, percent)
+    signed = (found.join(nodes.selectExpr("node as a", "signature as signature_a"), "a")
+              .join(nodes.selectExpr("node as b", "signature as signature_b"), "b"))
+    pairs = store(_mapped(signed, _compare_signatures, "a long, b long, equal long", least_equal=least_equal), "pairs")
+    return connected_components(links.union(_confirmed(pairs, texts, links, width, percent)))
+
+
+def _texts(source: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """(node, text) of the sets in `wanted`."""
+    wanted = wanted.select("node")
+    # Where the keys are few enough to broadcast, other texts are dropped before the shuffle.
+    wanted = F.broadcast(wanted) if wanted.count() <= SENT else wanted
+    return store(_mapped(source, _describe, "id long, n_shingles long, node long, text string",
+                         width=width, signed=False)
+                 .where("node is not null").groupBy("node").agg(F.min("text").alias("text"))
+                 .join(wanted, "node", "left_semi"), "texts")
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, known: DataFrame | None, width: int, percent: int) -> DataFrame:
+    """The links among `pairs` that, with the `known` ones, connect all sets that any pair connects."""
     def confirmed(some: DataFrame) -> DataFrame:
         both = (some.join(texts.selectExpr("node as a", "text as text_a"), "a")
                 .join(texts.selectExpr("node as b", "text as text_b"), "b"))
@@ -202,9 +279,47 @@ def _links(source: DataFrame, nodes: DataFrame, width: int, percent: int) -> Dat
     likeliest = (sided.groupBy("a").agg(F.max_by("b", F.struct("equal", "b")).alias("b"))
                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     first = store(confirmed(likeliest), "links")
-    place = connected_components(first)
+    place = connected_components(first if known is None else first.union(known))
     crossing = (pairs.join(place.selectExpr("node as a", "component as of_a"), "a", "left")
                 .join(place.selectExpr("node as b", "component as of_b"), "b", "left")
                 .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
                 .join(likeliest, ["a", "b"], "left_anti"))
     return first.union(confirmed(crossing))
+
+
+def _crowded(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """(node, component) of the sets in regions where neighbours may have missed a link.
+
+    A region is all sets that begin alike in one order. It is searched in full already if it has no
+    more sets than each is compared with, or if links connect them all.
+    """
+    starts = F.array(*(F.struct(F.lit(order).alias("order"),
+                                F.substring("signature", order * (SIGNATURE // ORDERS) + 1, DEPTH).alias("start"))
+                       for order in range(ORDERS)))
+    placed = (nodes.join(components, "node", "left")
+              .select("node", F.coalesce("component", "node").alias("component"), F.explode(starts).alias("region")))
+    open_ = (placed.groupBy("region")
+             .agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+             .where((F.col("n") > NEIGHBOURS + 1) & (F.col("low") < F.col("high"))))
+    return placed.join(open_, "region", "left_semi").select("node", "component").distinct()
+
+
+def _pairs_by_rare_shingles(sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """(a, b) of all sets (node, component, text) of two components that may be similar enough.
+
+    The driver and each task hold one number for each of BUCKETS buckets, whatever the input's size.
+    """
+    counted = (_mapped(sets, _count_shingles, "bucket long, n long, low long, high long", width=width)
+               .groupBy("bucket").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
+               .where("low < high").select("bucket", "n").toArrow())
+    count = np.zeros(BUCKETS, dtype=np.int64)
+    count[counted["bucket"].to_numpy()] = counted["n"].to_numpy()
+    rare = _mapped(sets, _rare_shingles, "shingle long, node long, component long, size long, remaining long",
+                   width=width, percent=percent, count=count)
+    # A set shares at least this part of its shingles with a similar one that is no smaller.
+    smaller = rare.where((100 + percent) * F.col("remaining") >= 2 * percent * F.col("size")).alias("x")
+    return (smaller.join(rare.alias("y"), F.expr(f"""
+                x.shingle = y.shingle and x.component <> y.component
+                and (x.size < y.size or x.size = y.size and x.node < y.node)
+                and {100 + percent} * least(x.remaining, y.remaining) >= {percent} * (x.size + y.size)"""))
+            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
