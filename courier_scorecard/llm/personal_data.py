@@ -4,14 +4,17 @@ Strict patterns find emails, IP addresses, card and phone numbers. Looser patter
 further spans (spelled-out emails, phone and card numbers that run into other digits, mistyped ones).
 On every proposal three kinds of labelers vote: the strict patterns, gazetteers of known
 endings and prefixes, and the words around it. Expectation-maximisation estimates from the
-counted votes of all documents how reliable each labeler is; the resulting probabilities
-train a logistic span classifier, which decides on the proposals.
+counted votes of all documents how reliable each labeler is. The resulting probabilities label
+all spans, and from these a naive Bayes classifier learns how the written form of a span and the
+words around it speak for or against personal data. It decides on the proposals.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,8 @@ from .storage import store
 
 KINDS = ("email", "ip", "card", "phone")
 ACCEPTED = 0.9  # probability from which a proposed span is added
+FEATURES = 1 << 16  # buckets of span features; the driver holds one weight for each
+DOUBT = 20.0  # spans of average kind that each feature is thought to have been seen with beforehand
 
 # Each pattern is entered only where a match can begin, so long runs cost linear time.
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -126,15 +131,24 @@ def _cued(kind: int, text: str, start: int) -> int:
     return int(not CUES[KINDS[kind]].isdisjoint(words[-3:]))
 
 
+def _features(kind: int, text: str, start: int, end: int) -> list[int]:
+    """Buckets of the span's written form, and of the two words before and the one after it."""
+    form = re.sub(r"[^\W\d_]+", "a", re.sub("[0-9]", "9", text[start:end]))
+    before = re.findall(r"\w+", text[max(0, start - 40):start].lower())[-2:]
+    after = re.findall(r"\w+", text[end:end + 40].lower())[:1]
+    named = [f"form {form}", *(f"before {w}" for w in before), *(f"after {w}" for w in after)]
+    return sorted({zlib.crc32(f"{kind} {name}".encode("utf-8", "replace")) % FEATURES for name in named})
+
+
 def _spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["kind", "start", "end", "votes"]
-    kind = pa.list_(pa.struct([(n, pa.int32()) for n in names]))
+    names = ["kind", "start", "end", "votes", "features"]
+    kind = pa.list_(pa.struct([*((n, pa.int32()) for n in names[:4]), (names[4], pa.list_(pa.int32()))]))
     for batch in batches:
         found = []
         for text in batch["text"]:
             text = text.as_py() or ""
             good, bad = strict_spans(text)
-            found.append([dict(zip(names, s)) for s in sorted(proposals(text, good, bad))])
+            found.append([dict(zip(names, (*s, _features(*s[:1], text, *s[1:3])))) for s in sorted(proposals(text, good, bad))])
         yield pa.RecordBatch.from_arrays([batch["id"], pa.array(found, kind)], ["id", "found"])
 
 
@@ -142,15 +156,13 @@ def estimate(counts: dict[tuple[int, int], int], rounds: int = 50) -> dict[tuple
     """Probability that a span with these (kind, votes) is personal data.
 
     Expectation-maximisation over the counted votes gives every labeler a rate of voting for true
-    and for false spans; the strict patterns are taken to be right when they accept. A
-    logistic classifier on kind and votes is then fitted to the estimated probabilities.
+    and for false spans; the strict patterns are taken to be right when they accept.
     """
     if not counts:
         return {}
     keys = sorted(counts)
     n = np.array([counts[k] for k in keys], dtype=float)
     votes = np.array([[v >> i & 1 for i in range(3)] for _, v in keys], dtype=float)
-    kinds = np.array([[k == i for i in range(len(KINDS))] for k, _ in keys], dtype=float)
     truth = np.where(votes[:, 0] == 1, 1.0, (votes[:, 1:].sum(axis=1) + 0.2) / 3)
     for _ in range(rounds):
         prior = (truth @ n + 1) / (n.sum() + 2)
@@ -159,15 +171,45 @@ def estimate(counts: dict[tuple[int, int], int], rounds: int = 50) -> dict[tuple
         yes = prior * np.prod(np.where(votes == 1, for_true, 1 - for_true), axis=1)
         no = (1 - prior) * np.prod(np.where(votes == 1, for_false, 1 - for_false), axis=1)
         truth = np.where(votes[:, 0] == 1, 1.0, yes / (yes + no))
-    x = np.hstack([votes, kinds])
-    weights = np.zeros(x.shape[1])
-    for _ in range(200):  # Newton steps on log-counts, slightly regularised
-        p = 1 / (1 + np.exp(-x @ weights))
-        scale = np.log1p(n)
-        slope = x.T @ (scale * (p - truth)) + 0.1 * weights
-        bend = (x * (scale * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(weights))
-        weights -= np.clip(np.linalg.solve(bend, slope), -1, 1)
-    return dict(zip(keys, (1 / (1 + np.exp(-x @ weights))).tolist()))
+    return dict(zip(keys, truth.tolist()))
+
+
+def _log_odds(yes: np.ndarray, no: np.ndarray) -> np.ndarray:
+    return np.log(yes) - np.log(no)
+
+
+def _accept(batches: Iterable[pa.RecordBatch], chance: dict[tuple[int, int], float],
+            weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Keep the strict spans and the proposals that the classifier finds likely enough."""
+    least = _log_odds(ACCEPTED, 1 - ACCEPTED)
+    start = {k: _log_odds(p + 1e-9, 1 - p + 1e-9) for k, p in chance.items()}
+    for batch in batches:
+        spans = [[s for s in found if s["votes"] & 1 or start[s["kind"], s["votes"]] + weights[s["features"]].sum() >= least]
+                 for found in batch["found"].to_pylist()]
+        plain = pa.list_(pa.struct([(n, pa.int32()) for n in ("kind", "start", "end")]))
+        base = [[s for s in found if s["votes"] & 1] for found in spans]
+        yield pa.RecordBatch.from_arrays([batch["id"], pa.array(base, plain), pa.array(spans, plain)], ["id", "base", "spans"])
+
+
+def learn_weights(found: DataFrame, counts: dict[tuple[int, int], int],
+                  chance: dict[tuple[int, int], float]) -> np.ndarray:
+    """How much each feature raises the log-odds that a span is personal data, over all spans in `found`."""
+    weights = np.zeros(FEATURES)
+    if not counts:
+        return weights
+    share = {}
+    for kind in {k for k, _ in counts}:
+        of_kind = [(n, chance[k]) for k, n in counts.items() if k[0] == kind]
+        share[kind] = (sum(n * p for n, p in of_kind) + 1) / (sum(n for n, _ in of_kind) + 2)
+    known = found.sparkSession.createDataFrame([(*k, p, share[k[0]]) for k, p in chance.items()],
+                                               "kind int, votes int, chance double, share double")
+    seen = (found.select(F.explode("found").alias("s")).select("s.kind", "s.votes", F.explode("s.features").alias("feature"))
+            .groupBy("feature", "kind", "votes").count().join(F.broadcast(known), ["kind", "votes"])
+            .groupBy("feature").agg(F.sum(F.col("count") * F.col("chance")).alias("yes"), F.sum("count").alias("n"),
+                                    (F.sum(F.col("count") * F.col("share")) / F.sum("count")).alias("share")).toArrow())
+    feature, yes, n, usual = (seen[c].to_numpy() for c in ("feature", "yes", "n", "share"))
+    weights[feature] = _log_odds(yes + DOUBT * usual, n - yes + DOUBT * (1 - usual)) - _log_odds(usual, 1 - usual)
+    return weights
 
 
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -175,20 +217,16 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     `base` holds the (kind, start, end) of all strict matches, `spans` these and the accepted
     proposals; `kind` indexes KINDS, positions count code points and `end` is exclusive. Both
-    are sorted by kind, then start. Null and empty texts hold nothing. The votes are counted over all
-    documents; the table of their counts has at most 8 rows per kind.
+    are sorted by kind, then start. Null and empty texts hold nothing. Votes and features are counted
+    over all documents; the driver gets at most 8 rows per kind and one per feature bucket.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    kind = "array<struct<kind:int,start:int,end:int,votes:int>>"
-    found = store(rows.mapInArrow(_spans, f"id {rows.schema['id'].dataType.simpleString()}, found {kind}"), "spans")
+    kind = "array<struct<kind:int,start:int,end:int,votes:int,features:array<int>>>"
+    id_ = f"id {rows.schema['id'].dataType.simpleString()}"
+    found = store(rows.mapInArrow(_spans, f"{id_}, found {kind}"), "spans")
     counted = found.select(F.explode("found").alias("s")).groupBy("s.kind", "s.votes").count().collect()
-    chance = estimate({(r["kind"], r["votes"]): r["count"] for r in counted})
-    accepted = [8 * kind + votes for (kind, votes), p in chance.items() if p >= ACCEPTED or votes & 1]
-    known = F.array(*map(F.lit, accepted)) if accepted else F.array().cast("array<int>")
-
-    def plain(s):
-        return F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
-
-    return found.select(
-        "id", F.transform(F.filter("found", lambda s: s["votes"].bitwiseAND(1) == 1), plain).alias("base"),
-        F.transform(F.filter("found", lambda s: F.array_contains(known, s["kind"] * 8 + s["votes"])), plain).alias("spans"))
+    counts = {(r["kind"], r["votes"]): r["count"] for r in counted}
+    chance = estimate(counts)
+    plain = "array<struct<kind:int,start:int,end:int>>"
+    return found.mapInArrow(partial(_accept, chance=chance, weights=learn_weights(found, counts, chance)),
+                            f"{id_}, base {plain}, spans {plain}")
