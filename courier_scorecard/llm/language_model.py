@@ -27,7 +27,7 @@ SHARED_CLASSES = 32     # for all other words; a power of two
 CLASSES = OWN_CLASSES + SHARED_CLASSES
 COMMON_WORDS = 100_000  # counts that are broadcast; rarer words are joined
 WIDTH = 24              # of the word vectors
-STEPS, BATCH, NOISE = 500, 8192, 8
+STEPS, NOISE = 500, 8
 
 END = np.int64(-SHARED_CLASSES)  # stands for the end of a text; its low bits are those of class 0
 
@@ -96,39 +96,42 @@ def _count_contexts(batches: Iterable[pa.RecordBatch], vocabulary: Broadcast) ->
 def train(contexts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """log10 P(class | two classes before), shaped (second before, before, class).
 
-    Contexts are drawn as often as they were counted and told apart from NOISE classes drawn by
-    their overall frequency; weights follow Adam.
+    Every step weighs each counted context by its count and tells it apart from NOISE classes in
+    proportion to their overall frequency, so no context is left to chance; weights follow Adam.
     """
     draw = np.random.default_rng(3)
-    second, before, last = contexts // CLASSES ** 2, contexts // CLASSES % CLASSES, contexts % CLASSES
-    overall = np.bincount(last, counts, CLASSES) + 0.5
+    overall = np.bincount(contexts % CLASSES, counts, CLASSES) + 0.5
     overall /= overall.sum()
     values = {"far": draw.normal(0, 0.1, (CLASSES, WIDTH)), "near": draw.normal(0, 0.1, (CLASSES, WIDTH)),
               "out": draw.normal(0, 0.1, (CLASSES, WIDTH)), "bias": np.log(overall)}
+    values = {k: v.astype(np.float32) for k, v in values.items()}
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in values.items()}
-    one_hot = np.eye(CLASSES)
-    cumulative = np.cumsum(counts) if len(counts) else np.empty(0)
+    pairs, row = np.unique(contexts // CLASSES, return_inverse=True)
+    seen = np.zeros((len(pairs), CLASSES), dtype=np.float32)
+    seen[row, contexts % CLASSES] = counts / max(counts.sum(), 1)
+    noise = NOISE * seen.sum(axis=1, keepdims=True) * overall.astype(np.float32)
+    both, offset = seen + noise, np.log(NOISE * overall).astype(np.float32)
+    second, before = pairs // CLASSES, pairs % CLASSES
+    of_second, of_before = (np.eye(CLASSES, dtype=np.float32)[:, x] for x in (second, before))
     for step in range(1, STEPS + 1 if len(counts) else 1):
-        rows = np.searchsorted(cumulative, draw.random(BATCH) * cumulative[-1], side="right")
-        seen = np.concatenate([last[rows, None], draw.choice(CLASSES, (BATCH, NOISE), p=overall)], axis=1)
-        context = values["far"][second[rows]] + values["near"][before[rows]]
-        out = values["out"][seen]
-        logit = np.einsum("bw,bnw->bn", context, out) + values["bias"][seen] - np.log(NOISE * overall[seen])
-        error = 1 / (1 + np.exp(-logit))
-        error[:, 0] -= 1
-        to_context = np.einsum("bn,bnw->bw", error, out)
-        flat = np.arange(BATCH)[:, None] * CLASSES + seen
-        by_class = np.bincount(flat.ravel(), error.ravel(), BATCH * CLASSES).reshape(BATCH, CLASSES)
-        slopes = {"far": one_hot[second[rows]].T @ to_context, "near": one_hot[before[rows]].T @ to_context,
-                  "out": by_class.T @ context, "bias": by_class.sum(axis=0)}
+        context = values["far"][second] + values["near"][before]
+        error = context @ values["out"].T
+        error += values["bias"] - offset
+        # both / (1 + exp(-logit)) - seen, in place
+        np.exp(np.negative(np.maximum(error, -80, out=error), out=error), out=error)
+        error += 1
+        np.divide(both, error, out=error)
+        error -= seen
+        to_context = error @ values["out"]
+        slopes = {"far": of_second @ to_context, "near": of_before @ to_context,
+                  "out": error.T @ context, "bias": error.sum(axis=0)}
         for k, (mean, square) in moments.items():
-            slope = slopes[k] / BATCH
-            mean += 0.1 * (slope - mean)
-            square += 0.001 * (slope ** 2 - square)
+            mean += 0.1 * (slopes[k] - mean)
+            square += 0.001 * (slopes[k] ** 2 - square)
             rate = 0.05 * (1 - step / (STEPS + 1))
             values[k] -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
     context = (values["far"][:, None] + values["near"][None]).reshape(-1, WIDTH)
-    logits = context @ values["out"].T + values["bias"]
+    logits = (context @ values["out"].T + values["bias"]).astype(np.float64)
     logits -= logits.max(axis=1, keepdims=True)
     return ((logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))) / np.log(10)).astype(np.float32).ravel()
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from courier_scorecard.llm import line_duplicates, repeated_text
 from courier_scorecard.llm.decontamination import find_benchmark_text
-from courier_scorecard.llm.language_model import score_texts
+from courier_scorecard.llm.language_model import CLASSES, score_texts, train
 from courier_scorecard.llm.line_duplicates import duplicate_lines_by_document, find_duplicate_lines, within
 from courier_scorecard.llm.mixing import mix_sources
 from courier_scorecard.llm.near_duplicates import drop_near_duplicates, near_duplicate_components
@@ -164,6 +164,15 @@ def test_base_probabilities_equal_counts(docs, nothing):
     assert score_texts(nothing, held).count() == 0
 
 
+def test_rare_contexts_are_learned_beside_very_common_ones():
+    counts = {((i * CLASSES + j) * CLASSES) + (i + j) % 20: 10 ** 8 for i in range(20) for j in range(20)}
+    rare = [((50 + i) * CLASSES + 50 + i) * CLASSES + 90 + i for i in range(10)]
+    counts |= dict.fromkeys(rare, 1000)
+    contexts = np.array(sorted(counts))
+    overall = 1000 / sum(counts.values())  # of each class that ends a rare context
+    assert train(contexts, np.array([counts[c] for c in contexts.tolist()]))[rare].min() > math.log10(100 * overall)
+
+
 def test_near_vectors_equal_all_pairs(spark):
     draw = np.random.default_rng(2)
     x = draw.normal(size=(60, 16))
