@@ -90,6 +90,36 @@ def _file(batches: Iterable[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBa
                             ["key", "node", "own"])
 
 
+def _met(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of segments that one line holds and another holds or looks up, each once.
+
+    Rows come sorted by key, holders first. Only the last one is kept from batch to batch, with
+    whether its segment is held and whether it was given out.
+    """
+    last = held_before = given = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        key, node = (batch[c].to_numpy() for c in ("key", "node"))
+        own = batch["own"].to_numpy(zero_copy_only=False)
+        if last is not None:
+            key, node, own = (np.append(x, y) for x, y in zip(last, (key, node, own)))
+        new = np.append(True, (key[1:] != key[:-1]) | (node[1:] != node[:-1]) | (own[1:] != own[:-1]))
+        key, node, own = key[new], node[new], own[new]
+        start = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        held = own[start]
+        if last is not None:
+            held[0] = held_before
+        size = np.diff(np.append(start, len(key)))
+        shared = np.repeat(held & (size > 1), size)
+        last, held_before, now = (key[-1:], node[-1:], own[-1:]), held[-1], shared[-1]
+        if given:
+            now = now or len(key) == 1
+            shared[0] = False
+        given = now
+        yield pa.RecordBatch.from_arrays([pa.array(x[shared]) for x in (key, node, own)], ["key", "node", "own"])
+
+
 def _link(batches: Iterable[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBatch]:
     """Links that connect all lines within `edits` of each other that share a segment."""
     forest = Forest()
@@ -120,31 +150,25 @@ def _link(batches: Iterable[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBa
 
 
 def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """(id, line) of every non-empty line."""
+    """(id, line, node) of every non-empty line."""
     return docs.select(F.col(id_column).cast("long").alias("id"),
-                       F.explode(F.split(F.col(text_column).cast("string"), "\n")).alias("line")).where("line <> ''")
-
+                       F.explode(F.split(F.col(text_column).cast("string"), "\n")).alias("line")
+                       ).where("line <> ''").withColumn("node", F.xxhash64("line"))
 
-def find_duplicate_lines(docs: DataFrame, edits: int = EDITS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(line, copies, least_id, class_id, kept) of every distinct non-empty line of `docs`.
 
-    Lines within `edits` byte edits of each other, directly or through others, share a class;
-    `kept` marks its line with the smallest document id (of those, the first in byte order).
-    `copies` counts the line's occurrences. Lines shorter than SHORTEST bytes are only equal to
-    themselves. Null texts have no lines. Null ids come last.
-    """
-    lines = store(_lines(docs, id_column, text_column).groupBy("line").agg(F.count("*").alias("copies"), F.min("id").alias("least_id"))
-                  .withColumn("node", F.xxhash64("line")), "lines")
+def _classes(lines: DataFrame, edits: int) -> DataFrame:
+    """(node, copies, least_id, class_id, kept) of every distinct line. Only lines that share segments are moved as text."""
+    counts = store(lines.groupBy("node").agg(F.count("*").alias("copies"), F.min("id").alias("least_id")), "lines")
     long = lines.where(F.octet_length("line") >= SHORTEST).select("node", "line")
-    filed = long.mapInArrow(partial(_file, edits=edits), "key long, node long, own boolean")
-    # A segment that one line alone holds or looks up joins nothing.
-    shared = filed.groupBy("key").agg(F.count("*").alias("size"), F.max("own").alias("held")).where("size > 1 and held")
-    parts = F.ceil(F.col("size") / BLOCK)
-    segments = store(filed.join(shared.select("key", parts.alias("parts")), "key"), "segments")
+    segments = store(long.mapInArrow(partial(_file, edits=edits), "key long, node long, own boolean")
+                     .repartition("key").sortWithinPartitions("key", F.desc("own"), "node")
+                     .mapInArrow(_met, "key long, node long, own boolean"), "segments")
     nodes = store(segments.select("node").distinct(), "candidates")
     # Where the keys are few enough to broadcast, other lines are dropped before the shuffle.
-    texts = long.join(F.broadcast(nodes), "node", "left_semi") if nodes.count() <= SENT else long
-    met = (segments.join(texts, "node")
+    wanted = F.broadcast(nodes) if nodes.count() <= SENT else nodes
+    texts = store(long.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("line").alias("line")), "texts")
+    crowded = segments.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("parts")).where("parts > 1")
+    met = (segments.join(crowded, "key", "left").withColumn("parts", F.coalesce("parts", F.lit(1).cast("long"))).join(texts, "node")
            .withColumn("part", F.pmod("node", "parts"))
            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
            .select("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
@@ -152,14 +176,27 @@ def find_duplicate_lines(docs: DataFrame, edits: int = EDITS, id_column: str = "
     keys = ["key", "low", "high"]
     links = (met.repartition(*keys).sortWithinPartitions(*keys)
              .mapInArrow(partial(_link, edits=edits), "a long, b long"))
-    linked = lines.join(connected_components(links), "node")
+    linked = counts.join(connected_components(links), "node").join(texts, "node")
     first = linked.groupBy("component").agg(F.min_by("node", F.struct(F.col("least_id").isNull(), "least_id", "line")).alias("first"))
     classes = store(linked.select("node", "component").join(first, "component"), "line-classes")
-    return lines.join(classes, "node", "left").select(
-        "line", "copies", "least_id", F.coalesce("component", "node").alias("class_id"),
+    return counts.join(classes, "node", "left").select(
+        "node", "copies", "least_id", F.coalesce("component", "node").alias("class_id"),
         F.coalesce(F.col("node") == F.col("first"), F.lit(True)).alias("kept"))
 
 
+def find_duplicate_lines(docs: DataFrame, edits: int = EDITS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(line, copies, least_id, class_id, kept) of every distinct non-empty line of `docs`.
+
+    Lines within `edits` byte edits of each other, directly or through others, share a class;
+    `kept` marks its line with the smallest document id (of those, the first in byte order).
+    `copies` counts the line's occurrences. Lines shorter than SHORTEST bytes are only equal to
+    themselves. Null texts have no lines. Null ids come last.
+    """
+    lines = _lines(docs, id_column, text_column)
+    return (lines.groupBy("node").agg(F.min("line").alias("line")).join(_classes(lines, edits), "node")
+            .select("line", "copies", "least_id", "class_id", "kept"))
+
+
 def duplicate_lines_by_document(docs: DataFrame, edits: int = EDITS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, line_sha256, n_bytes, times, copies, least_id, class_id, kept) of every document and distinct non-empty line in it.
 
@@ -167,9 +204,9 @@ def duplicate_lines_by_document(docs: DataFrame, edits: int = EDITS, id_column:
     and line of each class: the line that `find_duplicate_lines` keeps, where it occurs first. Rows
     with the same id count as one document.
     """
-    found = find_duplicate_lines(docs, edits, id_column, text_column).select(
-        F.xxhash64("line").alias("node"), F.sha2("line", 256).alias("line_sha256"), F.octet_length("line").cast("long").alias("n_bytes"),
-        "copies", "least_id", "class_id", F.col("kept").alias("first"))
-    held = _lines(docs, id_column, text_column).groupBy("id", F.xxhash64("line").alias("node")).agg(F.count("*").alias("times"))
-    return held.join(found, "node").select("id", "line_sha256", "n_bytes", "times", "copies", "least_id", "class_id",
-                                           (F.col("first") & F.col("id").eqNullSafe(F.col("least_id"))).alias("kept"))
+    lines = _lines(docs, id_column, text_column)
+    held = (lines.groupBy("id", "node", F.unhex(F.sha2("line", 256)).alias("digest"), F.octet_length("line").cast("long").alias("n_bytes"))
+            .agg(F.count("*").alias("times")))
+    return held.join(_classes(lines, edits), "node").select(
+        "id", F.lower(F.hex("digest")).alias("line_sha256"), "n_bytes", "times", "copies", "least_id", "class_id",
+        (F.col("kept") & F.col("id").eqNullSafe(F.col("least_id"))).alias("kept"))

@@ -257,6 +257,26 @@ def test_line_classes_equal_all_pairs(spark, nothing, monkeypatch, block):
     assert sum(r["kept"] for r in got) == len(classes) and find_duplicate_lines(nothing).count() == 0
 
 
+def test_shared_segments_are_found_across_batches():
+    draw = random.Random(3)
+    rows = sorted({(draw.randrange(40), draw.random() < 0.6, draw.randrange(9)) for _ in range(90)}, key=lambda r: (r[0], not r[1], r[2]))
+    groups = Counter(key for key, _, _ in rows)
+    want = [(key, node, own) for key, own, node in rows if groups[key] > 1 and any(k == key and o for k, o, _ in rows)]
+    rows = [r for r in rows for _ in range(draw.randrange(1, 4))]
+    for step in (1, 2, 7, len(rows)):
+        batches = (pa.RecordBatch.from_pylist([{"key": k, "node": n, "own": o} for k, o, n in rows[i:i + step]]) for i in range(0, len(rows), step))
+        assert [tuple(r.values()) for found in line_duplicates._met(batches) for r in found.to_pylist()] == want
+
+
+def test_lines_without_shared_segments_are_not_stored_as_text(spark, monkeypatch):
+    stored, store = [], line_duplicates.store
+    monkeypatch.setattr(line_duplicates, "store", lambda df, name: stored.append(store(df, name)) or stored[-1])
+    lines = [passage(i, 6) for i in range(20)]
+    docs = spark.createDataFrame([*enumerate(lines), (20, lines[0] + "s")], "doc_id long, text string")
+    assert duplicate_lines_by_document(docs).count() == 21
+    assert {r["line"] for df in stored if "line" in df.columns for r in df.collect()} == {lines[0], lines[0] + "s"}
+
+
 def test_every_document_with_a_duplicate_line_is_listed(spark, nothing):
     line, near, other = passage(1, 6), passage(1, 6) + "s", passage(2, 6)
     texts = [(4, f"{line}\n{line}\n{other}"), (2, line), (3, near), (None, line), (5, None)]
