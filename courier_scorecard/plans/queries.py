@@ -20,7 +20,7 @@ from ..operators import eligibility as elig
 from ..operators import calibration, quality, scoring, smoothing, stored_ratings, whole_range
 from ..operators.stored_ratings import in_range
 from ..policy import DEFAULT_POLICY
-from ..session import work_path
+from ..session import at_once, work_path
 from ..sources import ingest
 from ..sources.tables import Sources, load_sources, table_path
 from . import late_rerun
@@ -313,9 +313,10 @@ def lost_order_rating_impact(spark: SparkSession, base_dir: str, first: dt.date
     """What ratings would be if orders run outside the rider's home cluster counted."""
     counting = RatingFrames(load_sources(spark, base_dir), replace(DEFAULT_POLICY, home_orders_only=False))
     lost = lost_order_days(spark, base_dir).where("reason = 'cluster_mismatch'")
+    # Neither replay waits for the other; only the days of each follow one another.
+    rated, with_orders = at_once(lambda: rating_replay(spark, base_dir, first, last), lambda: replay_table(counting, first, last))
     return stored_ratings.lost_order_impact(
-        in_range(rating_replay(spark, base_dir, first, last), first, last),
-        in_range(replay_table(counting, first, last), first, last), in_range(lost, first, last))
+        in_range(rated, first, last), in_range(with_orders, first, last), in_range(lost, first, last))
 
 
 def cluster_rating_rank(spark: SparkSession, base_dir: str, first: dt.date = FIRST_DAY,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import threading
 
 import pandas as pd
 
@@ -118,3 +119,9 @@ def test_days_without_stored_state_or_data_are_published(spark, small):
     for run_date in (dt.date(2025, 3, 11), dt.date(2026, 1, 1)):
         counts = {r["stage"]: r["rows"] for r in q.stage_counts(spark, small, run_date).collect()}
         assert counts["previous_data"] == 0 and counts["rating_data"] == counts["rider_data"]
+
+
+def test_the_replays_of_a_comparison_run_side_by_side(spark, small, monkeypatch):
+    both_here, replayed = threading.Barrier(2, timeout=60), q.replay_table
+    monkeypatch.setattr(q, "replay_table", lambda *args: both_here.wait() >= 0 and replayed(*args))
+    assert q.lost_order_rating_impact(spark, small, D, D).columns[:2] == ["rider_id", "date"]
