@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from courier_scorecard.operators.attendance import ticket_counts
 from courier_scorecard.plans import queries as q
+from courier_scorecard.plans.current import CurrentInputs
 from courier_scorecard.plans.replay import replay, seeded_store
 from courier_scorecard.schemas import RATING_COLUMNS
 from courier_scorecard.sources.ratings_store import RatingsTable
@@ -101,6 +102,15 @@ def test_delivery_summary_retracts_and_updates(spark, small, scratch):
     assert _rows(table.read(), expected.columns) == _rows(expected, expected.columns)
 
 
+def test_a_batch_of_orders_is_compared_with_the_known_ones_once(spark, small, scratch, monkeypatch):
+    calls, changed = [], CurrentInputs.changed_orders
+    monkeypatch.setattr(CurrentInputs, "changed_orders", lambda self, rows: calls.append(1) or changed(self, rows))
+    s = load_sources(spark, small)
+    _feed(spark, _split(s.deliveries, f"{scratch}/pieces"), 1, f"{scratch}/source")
+    jobs.stream_delivery_summary(spark, f"{scratch}/source/*", s, f"{scratch}/current", f"{scratch}/summary", f"{scratch}/ck")
+    assert len(calls) == 1
+
+
 def test_streaming_rating_equals_replay(spark, small, scratch):
     first, last = dt.date(2025, 3, 1), dt.date(2025, 3, 4)
     s = load_sources(spark, small)
