@@ -90,6 +90,18 @@ def test_keyed_tables_keep_the_greatest_version_and_forget_removed_keys(spark, s
     assert rows(table.read()) == [(1, 1, "new")]
 
 
+def test_a_large_bucket_is_written_by_several_tasks(spark, scratch):
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "100k")
+    try:
+        table = KeyedTable(spark, f"{scratch}/large", T.StructType.fromDDL("k long, at long"), ["k"], "at", buckets=1)
+        table.merge_latest(spark.range(1_000_000).selectExpr("id as k", "xxhash64(id) as at").repartition(8))
+    finally:
+        spark.conf.set(setting, before)
+    assert len(table.table.read().inputFiles()) > 1 and table.read().count() == 1_000_000
+
+
 def test_a_row_that_moves_is_gone_from_the_day_it_left(spark, scratch):
     schema = T.StructType.fromDDL("k int, at int, time date")
     table = DayTable(spark, f"{scratch}/days", schema, ["k"], "at", "time")
