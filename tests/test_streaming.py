@@ -8,18 +8,20 @@ files, stopped, and resumed on the rest from its checkpoint.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from courier_scorecard.operators.attendance import ticket_counts
 from courier_scorecard.plans import queries as q
-from courier_scorecard.plans.current import CurrentInputs
+from courier_scorecard.plans.current import VERSIONED, CurrentInputs
 from courier_scorecard.plans.replay import replay, seeded_store
 from courier_scorecard.schemas import RATING_COLUMNS
 from courier_scorecard.sources.ratings_store import RatingsTable
 from courier_scorecard.sources.tables import load_sources
 from courier_scorecard.streaming import jobs
+from courier_scorecard.streaming.merge import DayTable
 
 PIECES = 4
 
@@ -111,6 +113,12 @@ def test_a_batch_of_orders_is_compared_with_the_known_ones_once(spark, small, sc
     assert len(calls) == 1
 
 
+def test_the_tables_of_a_batch_are_filed_side_by_side(spark, small, scratch, monkeypatch):
+    s, all_here, add = load_sources(spark, small), threading.Barrier(len(VERSIONED), timeout=60), DayTable.add
+    monkeypatch.setattr(DayTable, "add", lambda self, *args: all_here.wait() >= 0 and add(self, *args))
+    assert CurrentInputs(spark, scratch).file(**{t: getattr(s, t).limit(5) for t in VERSIONED})
+
+
 def test_streaming_rating_equals_replay(spark, small, scratch):
     first, last = dt.date(2025, 3, 1), dt.date(2025, 3, 4)
     s = load_sources(spark, small)
