@@ -13,9 +13,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-# Texts are processed in blocks of about this many bytes, so that memory stays bounded
-# whatever a batch holds; a single longer text forms a block of its own.
-BLOCK_BYTES = 2_000_000
+# Texts are processed in blocks of about this many bytes, each of which takes some 50 bytes of
+# memory meanwhile, so that memory stays bounded whatever a batch holds; a single longer text forms a block of its own.
+BLOCK_BYTES = 500_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
