@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import BROADCAST_ROW_LIMIT
 from .storage import store
 
+JUMPS = 3  # steps that links go on towards the smallest node in one round
+
 
 class Forest:
     """Union-find over any hashable ids; the root of a tree is its smallest member."""
@@ -43,26 +46,33 @@ def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) of every node that `links` (a, b: long) connects to another.
 
-    `component` is the smallest node that can be reached. Links are hooked to the smallest
-    neighbour in alternating large-star and small-star steps, which end after about log(n)
-    rounds whatever the shape of the graph. Each round is written out, so a lost executor
-    repeats one round at most. Loops and links with a null end are ignored; an empty table
-    gives an empty result.
+    `component` is the smallest node that can be reached. Loops and links with a null end are
+    ignored; an empty table gives an empty result.
+    """
+    found = smaller_reached(links)
+    return found.union(found.selectExpr("component as node", "component").distinct())
+
+
+def smaller_reached(links: DataFrame) -> DataFrame:
+    """`connected_components` without the nodes that are the smallest of theirs.
+
+    In each round, the smaller neighbours of a node are linked to the smallest of them, and all
+    links go on from there to the smallest neighbour of that one, JUMPS times. This ends after
+    about log(n) rounds whatever the shape of the graph, with never more links than before. A
+    round deals them out once where they are few enough to broadcast. Its tables are written out,
+    so a lost executor repeats one round at most.
     """
-    links = (links.where("a is not null and b is not null and a <> b").select("a", "b")
-             .mapInArrow(_contract, "a long, b long").distinct())
-    links = store(links, "links")
-    seen = None
+    links = links.where("a is not null and b is not null and a <> b")
     while True:
-        both = links.union(links.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-        large = both.where("b > a").join(least, "a").selectExpr("b as a", "least as b").distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = (large.join(least, "a").where("b <> least").selectExpr("b as a", "least as b")
-                 .union(least).distinct())
-        links = store(small, "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == seen:
-            return (links.selectExpr("a as node", "b as component")
-                    .union(links.selectExpr("b as node", "b as component").distinct()))
-        seen = now
+        # Dealt out by `a` once, for both the distinct links and the window.
+        near = store(links.select("a", "b").mapInArrow(_contract, "a long, b long").repartition("a").distinct()
+                     .withColumn("least", F.min("b").over(Window.partitionBy("a"))), "neighbours")
+        onward = near.where("b = least").selectExpr("a as b", "least as next")
+        onward = F.broadcast(onward) if near.count() <= BROADCAST_ROW_LIMIT else onward
+        links = near.selectExpr("if(b = least, a, b) as a", "least as b", "b <> least as moved")
+        for _ in range(JUMPS):
+            links = links.join(onward, "b", "left").selectExpr(
+                "a", "coalesce(next, b) as b", "moved or next is not null as moved")
+        links = store(links, "links")
+        if not links.agg(F.max("moved")).first()[0]:
+            return links.selectExpr("a as node", "b as component")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .components import connected_components
+from .components import smaller_reached
 from .storage import store
 from .text_arrays import mix, shingle_sets, word_blocks
 
@@ -234,15 +234,14 @@ def _placed(source: DataFrame, width: int, percent: int) -> tuple[DataFrame, Dat
 
 
 def _links(source: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
-    """(node, component) of every set that is similar to another, directly or through others."""
+    """(node, component) of every set that is similar to one with a smaller key, directly or through others."""
     least_equal = int(SIGNATURE * (percent / 100 - SLACK))
     ordered = (_mapped(nodes, _orders, "order int, code binary, node long")
                .repartitionByRange("order", "code", "node").sortWithinPartitions("order", "code", "node"))
     pairs = store(_mapped(ordered, _neighbours, "a long, b long, equal long", least_equal=least_equal)
                   .groupBy("a", "b").agg(F.max("equal").alias("equal")), "pairs")
     ends = store(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "candidates")
-    links = store(_confirmed(pairs, _texts(source, ends, width), None, width, percent), "links")
-    components = connected_components(links)
+    components = _connected(pairs, _texts(source, ends, width), None, width, percent)
 
     crowded = store(_crowded(nodes, components), "crowded")
     if crowded.isEmpty():
@@ -252,7 +251,7 @@ def _links(source: DataFrame, nodes: DataFrame, width: int, percent: int) -> Dat
     signed = (found.join(nodes.selectExpr("node as a", "signature as signature_a"), "a")
               .join(nodes.selectExpr("node as b", "signature as signature_b"), "b"))
     pairs = store(_mapped(signed, _compare_signatures, "a long, b long, equal long", least_equal=least_equal), "pairs")
-    return connected_components(links.union(_confirmed(pairs, texts, links, width, percent)))
+    return _connected(pairs, texts, components, width, percent)
 
 
 def _texts(source: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -266,25 +265,26 @@ def _texts(source: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
                  .join(wanted, "node", "left_semi"), "texts")
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, known: DataFrame | None, width: int, percent: int) -> DataFrame:
-    """The links among `pairs` that, with the `known` ones, connect all sets that any pair connects."""
-    def confirmed(some: DataFrame) -> DataFrame:
+def _connected(pairs: DataFrame, texts: DataFrame, known: DataFrame | None, width: int, percent: int) -> DataFrame:
+    """(node, component) of the sets that the links among `pairs`, with the `known` components, connect to smaller keys."""
+    def with_links(some: DataFrame, known: DataFrame | None) -> DataFrame:
         both = (some.join(texts.selectExpr("node as a", "text as text_a"), "a")
                 .join(texts.selectExpr("node as b", "text as text_b"), "b"))
-        return _mapped(both.select("a", "b", "text_a", "text_b"), _confirm, "a long, b long",
-                       width=width, percent=percent)
+        links = _mapped(both.select("a", "b", "text_a", "text_b"), _confirm, "a long, b long",
+                        width=width, percent=percent)
+        return smaller_reached(
+            links if known is None else links.union(known.selectExpr("node as a", "component as b")))
 
     # Most pairs lie inside groups that the likeliest pair of each document already connects.
     sided = pairs.union(pairs.select("b", "a", "equal"))
-    likeliest = (sided.groupBy("a").agg(F.max_by("b", F.struct("equal", "b")).alias("b"))
-                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    first = store(confirmed(likeliest), "links")
-    place = connected_components(first if known is None else first.union(known))
+    likeliest = store(sided.groupBy("a").agg(F.max_by("b", F.struct("equal", "b")).alias("b"))
+                      .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "likeliest")
+    place = with_links(likeliest, known)
     crossing = (pairs.join(place.selectExpr("node as a", "component as of_a"), "a", "left")
                 .join(place.selectExpr("node as b", "component as of_b"), "b", "left")
                 .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
                 .join(likeliest, ["a", "b"], "left_anti"))
-    return first.union(confirmed(crossing))
+    return with_links(crossing, place)
 
 
 def _crowded(nodes: DataFrame, components: DataFrame) -> DataFrame:

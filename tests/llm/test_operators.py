@@ -13,7 +13,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from courier_scorecard.llm import line_duplicates, repeated_text
+from courier_scorecard.llm import components, line_duplicates, repeated_text
+from courier_scorecard.llm.components import Forest, connected_components
 from courier_scorecard.llm.decontamination import find_benchmark_text
 from courier_scorecard.llm.language_model import CLASSES, score_texts, train
 from courier_scorecard.llm.line_duplicates import duplicate_lines_by_document, find_duplicate_lines, within
@@ -58,6 +59,37 @@ def test_near_duplicates_in_a_crowd_of_similar_documents(spark):
     assert {r["id"]: r["component_id"] for r in got.collect()} == {i: want[g] for i, g in enumerate(group)}
 
 
+def test_components_deal_links_out_once_a_round(spark, monkeypatch):
+    draw = random.Random(5)
+    path = draw.sample(range(1000), 300)
+    links = [*zip(path, path[1:]), *(draw.sample(range(1000, 3000), 2) for _ in range(900))]
+    forest = Forest()
+    for a, b in links:
+        forest.join(a, b)
+    table = spark.createDataFrame([*links, (3000, 3000), (None, 3001)], "a long, b long").repartition(20)
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    sc = spark.sparkContext
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        sc.setJobGroup("components", "components of made-up links")
+        got = connected_components(table).collect()
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    expected = sorted((x, forest.root(x)) for x in forest.parent)
+    assert sorted(map(tuple, got)) == expected
+    status = sc.statusTracker()
+    stages = {s for job in status.getJobIdsForGroup("components") for s in status.getJobInfo(job).stageIds}
+    tasks = sum(info.numCompletedTasks for s in stages if (info := status.getStageInfo(s)))
+    assert tasks < 1500
+
+    monkeypatch.setattr(components, "BROADCAST_ROW_LIMIT", 0)
+    assert sorted(map(tuple, connected_components(table).collect())) == expected
+
+
 def test_near_duplicates_equal_all_pairs(docs, nothing):
     rows = [(r["doc_id"], words(r["text"])) for r in docs.collect()]
     sets, group = linked_sets([w for _, w in rows])
