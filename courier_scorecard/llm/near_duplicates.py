@@ -11,6 +11,10 @@ Where more documents share the start of an order than neighbours are looked at,
 not connect them all, the region is searched again by rare shingles. Two sets that are similar
 enough must share one of the first shingles of each, in any fixed order of all shingles. With
 the rarest ones first, documents that only have a template in common do not meet.
+
+A large group of near copies has far more similar pairs than it takes to connect it. So crowded
+regions are first connected by the likeliest neighbours, then by a few leading sets of each
+shingle; all sets that share a rare shingle meet only where their components still differ.
 """
 
 from __future__ import annotations
@@ -35,6 +39,7 @@ NEIGHBOURS = 8    # rows after a document, in each order, that become candidates
 DEPTH = 4         # values that candidates share at the start of an order, at least
 SLACK = 0.14      # candidates may seem this much less similar than the threshold
 SENT = 1_000_000  # sets with candidates, at most, whose 8-byte keys are broadcast to the texts
+LEADERS = 256     # sets that lead each rare shingle, at most, and meet the others first
 BUCKETS = 1 << 20  # counters of shingles in crowded regions; shingles of one bucket count as equally rare
 
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 63, SIGNATURE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -92,26 +97,43 @@ def _orders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbours(batches: Iterable[pa.RecordBatch], least_equal: int) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs among the rows that follow each other in one sorted partition."""
+    """Candidate pairs among the rows that follow each other in one sorted partition.
+
+    Where more rows begin alike than each is compared with, only the likeliest pair of each row is given.
+    """
     held_codes, held = np.empty((0, SIGNATURE), dtype=np.uint8), np.empty((0, 2), dtype=np.int64)
     for batch in batches:
         codes = np.frombuffer(b"".join(batch["code"].to_pylist()), dtype=np.uint8).reshape(-1, SIGNATURE)
         codes = np.concatenate([held_codes, codes])
         rows = np.concatenate([held, np.stack([batch["order"].to_numpy().astype(np.int64), batch["node"].to_numpy()], axis=1)])
         starts = np.ascontiguousarray(codes[:, :DEPTH])
+        region = np.cumsum(np.r_[0, (starts[1:] != starts[:-1]).any(axis=1) | (rows[1:, 0] != rows[:-1, 0])])
+        crowded = np.bincount(region)[region] > NEIGHBOURS + 1
         found = []
         for step in range(1, NEIGHBOURS + 1):
             near = np.flatnonzero((starts[:-step] == starts[step:]).all(axis=1) & (rows[:-step, 0] == rows[step:, 0]))
             near = near[near + step >= len(held)]
             equal = (codes[near] == codes[near + step]).sum(axis=1)
             near, equal = near[equal >= least_equal], equal[equal >= least_equal]
-            ends = rows[near, 1], rows[near + step, 1]
-            found.append(np.stack([np.minimum(*ends), np.maximum(*ends), equal], axis=1))
-        pairs = np.unique(np.concatenate(found), axis=0)
+            found.append(np.stack([near, near + step, equal], axis=1))
+        first, second, equal = np.concatenate(found).T
+        keep = ~crowded[first] | _likeliest(first, second, equal)
+        ends = rows[first[keep], 1], rows[second[keep], 1]
+        pairs = np.unique(np.stack([np.minimum(*ends), np.maximum(*ends), equal[keep]], axis=1), axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, i]) for i in range(3)], ["a", "b", "equal"])
         held_codes, held = codes[-NEIGHBOURS:], rows[-NEIGHBOURS:]
 
 
+def _likeliest(first: np.ndarray, second: np.ndarray, equal: np.ndarray) -> np.ndarray:
+    """Which pairs are the likeliest of one of their two rows."""
+    row = np.concatenate([first, second])
+    order = np.lexsort((np.tile(equal, 2), row))
+    last = order[np.diff(row[order], append=-1) != 0]
+    chosen = np.zeros(len(first), dtype=bool)
+    chosen[last % max(len(first), 1)] = True
+    return chosen
+
+
 def _confirm(batches: Iterable[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose full sets share `percent` of their union or more."""
     for batch in batches:
@@ -247,11 +269,17 @@ def _links(source: DataFrame, nodes: DataFrame, width: int, percent: int) -> Dat
     if crowded.isEmpty():
         return components
     texts = _texts(source, crowded, width)
-    found = _pairs_by_rare_shingles(texts.join(crowded, "node"), width, percent)
-    signed = (found.join(nodes.selectExpr("node as a", "signature as signature_a"), "a")
-              .join(nodes.selectExpr("node as b", "signature as signature_b"), "b"))
-    pairs = store(_mapped(signed, _compare_signatures, "a long, b long, equal long", least_equal=least_equal), "pairs")
-    return _connected(pairs, texts, components, width, percent)
+    rare = store(_shared_rare_shingles(texts.join(crowded, "node"), width, percent), "shingles")
+
+    def likely(found: DataFrame) -> DataFrame:
+        signed = (found.join(nodes.selectExpr("node as a", "signature as signature_a"), "a")
+                  .join(nodes.selectExpr("node as b", "signature as signature_b"), "b"))
+        return store(_mapped(signed, _compare_signatures, "a long, b long, equal long", least_equal=least_equal), "pairs")
+
+    components = _connected(likely(_pairs_with_leaders(rare, percent)), texts, components, width, percent)
+    rare = (rare.drop("component").join(components, "node", "left")
+            .withColumn("component", F.coalesce("component", "node")))
+    return _connected(likely(_pairs_by_rare_shingles(rare, percent)), texts, components, width, percent)
 
 
 def _texts(source: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -304,8 +332,8 @@ def _crowded(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return placed.join(open_, "region", "left_semi").select("node", "component").distinct()
 
 
-def _pairs_by_rare_shingles(sets: DataFrame, width: int, percent: int) -> DataFrame:
-    """(a, b) of all sets (node, component, text) of two components that may be similar enough.
+def _shared_rare_shingles(sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """(shingle, node, component, size, remaining) of the rare shingles by which `sets` (node, component, text) meet.
 
     The driver and each task hold one number for each of BUCKETS buckets, whatever the input's size.
     """
@@ -314,12 +342,30 @@ def _pairs_by_rare_shingles(sets: DataFrame, width: int, percent: int) -> DataFr
                .where("low < high").select("bucket", "n").toArrow())
     count = np.zeros(BUCKETS, dtype=np.int64)
     count[counted["bucket"].to_numpy()] = counted["n"].to_numpy()
-    rare = _mapped(sets, _rare_shingles, "shingle long, node long, component long, size long, remaining long",
+    return _mapped(sets, _rare_shingles, "shingle long, node long, component long, size long, remaining long",
                    width=width, percent=percent, count=count)
+
+
+def _pairs_with_leaders(rare: DataFrame, percent: int) -> DataFrame:
+    """(a, b) of the sets that may be similar enough to a leading set of another component.
+
+    The sets with the fewest rarer shingles lead: they differ least from what a group has in common.
+    """
+    leaders = (rare.groupBy("shingle", F.pmod("node", F.lit(LEADERS)))
+               .agg(F.max_by(F.struct("node", "component", "size", "remaining"), F.struct("remaining", "node")).alias("y"))
+               .select("shingle", "y.*"))
+    return _meeting(rare, leaders, percent)
+
+
+def _pairs_by_rare_shingles(rare: DataFrame, percent: int) -> DataFrame:
+    """(a, b) of all sets of two components that may be similar enough."""
     # A set shares at least this part of its shingles with a similar one that is no smaller.
-    smaller = rare.where((100 + percent) * F.col("remaining") >= 2 * percent * F.col("size")).alias("x")
-    return (smaller.join(rare.alias("y"), F.expr(f"""
-                x.shingle = y.shingle and x.component <> y.component
-                and (x.size < y.size or x.size = y.size and x.node < y.node)
+    smaller = rare.where((100 + percent) * F.col("remaining") >= 2 * percent * F.col("size"))
+    return _meeting(smaller, rare, percent, "(x.size < y.size or x.size = y.size and x.node < y.node)")
+
+
+def _meeting(some: DataFrame, others: DataFrame, percent: int, condition: str = "true") -> DataFrame:
+    return (some.alias("x").join(others.alias("y"), F.expr(f"""
+                x.shingle = y.shingle and x.component <> y.component and {condition}
                 and {100 + percent} * least(x.remaining, y.remaining) >= {percent} * (x.size + y.size)"""))
             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from courier_scorecard.llm import components, line_duplicates, repeated_text
+from courier_scorecard.llm import components, line_duplicates, near_duplicates, repeated_text
 from courier_scorecard.llm.components import Forest, connected_components
 from courier_scorecard.llm.decontamination import find_benchmark_text
 from courier_scorecard.llm.language_model import CLASSES, score_texts, train
@@ -24,6 +24,7 @@ from courier_scorecard.llm.near_vectors import near_vector_components
 from courier_scorecard.llm.personal_data import find_personal_data, luhn, strict_spans
 from courier_scorecard.llm.repeated_text import find_repeated_text
 from courier_scorecard.llm.sharding import shard_documents
+from courier_scorecard.llm.storage import store
 from courier_scorecard.llm.toxicity import fit_toxicity
 
 from .conftest import passage
@@ -59,6 +60,29 @@ def test_near_duplicates_in_a_crowd_of_similar_documents(spark):
     assert {r["id"]: r["component_id"] for r in got.collect()} == {i: want[g] for i, g in enumerate(group)}
 
 
+def test_near_duplicates_compare_few_pairs_of_a_large_group(spark, monkeypatch):
+    # 1,000 made-up near copies of one text, each with one to five words changed.
+    draw, base, texts = random.Random(8), passage(60, 150).split(), []
+    for i in range(1000):
+        changed = list(base)
+        for _ in range(draw.choice([1, 2, 3, 3, 4, 5])):
+            changed[draw.randrange(150)] = f"other{draw.randrange(3000)}"
+        texts.append(" ".join(changed))
+    pairs = []
+
+    def counted(df, name):
+        table = store(df, name)
+        pairs.append(table.count() if name == "pairs" else 0)
+        return table
+
+    monkeypatch.setattr(near_duplicates, "store", counted)
+    got = near_duplicate_components(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    _, group = linked_sets([words(t) for t in texts])
+    want = {g: group.index(g) for g in set(group)}
+    assert {r["id"]: r["component_id"] for r in got} == {i: want[g] for i, g in enumerate(group)}
+    assert sum(pairs) < 30 * len(texts)
+
+
 def test_components_deal_links_out_once_a_round(spark, monkeypatch):
     draw = random.Random(5)
     path = draw.sample(range(1000), 300)
